@@ -8,6 +8,8 @@ logs and history are in ``peopledq.plans.jobs``.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -552,3 +554,18 @@ def quality_run(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> Data
     from peopledq.sources.workspace import new_run_dir
 
     return run(spark, base_dir, new_run_dir(spark, "quality-run"), as_of)
+
+
+# ----- reference SQL -----
+
+SQL_DIR = os.path.join(os.path.dirname(__file__), "sql")
+
+
+def reference_sql() -> dict[str, str]:
+    """DuckDB SQL stating what a query returns, by query name, over views named as the tables."""
+    out = {}
+    for fname in sorted(os.listdir(SQL_DIR)):
+        if fname.endswith(".sql"):
+            with open(os.path.join(SQL_DIR, fname), encoding="utf-8") as f:
+                out[fname[:-4]] = f.read()
+    return out
