@@ -19,7 +19,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SALT = "_salt"
-HOT = "_hot"
 ROWS = "_rows"
 
 
@@ -37,7 +36,7 @@ def hot_keys(key_counts: DataFrame, keys: Sequence[str], hot_fraction: float = 1
         key_counts.where(not_null)
         .crossJoin(F.broadcast(total))
         .where(F.col(ROWS) >= F.col("_total") * F.lit(hot_fraction))
-        .select(*keys, F.lit(True).alias(HOT))
+        .select(*keys)
     )
 
 
@@ -52,34 +51,27 @@ def salted_join(
     hot_fraction: float = 1e-3,
     salts: int = 32,
 ) -> DataFrame:
-    """Equi-join ``left`` to ``right`` (at most one right row per key) without hot-key skew.
+    """Equi-join ``left`` to ``right`` (at most one right row per key) on one key column without hot-key skew.
 
-    Rows of hot keys, and rows whose key is null, get a salt from a hash of
-    ``salt_by`` (default: all left columns); the right rows of hot keys are
-    replicated once per salt.  The join then runs on ``keys + salt`` as one
+    The hot keys (each holding at least ``hot_fraction`` of the left rows, so at
+    most ``1 / hot_fraction`` of them) are found by one aggregate and fetched to
+    the driver: a list with that proven bound, inlined as a hash set on both
+    sides.  Rows of hot keys, and rows whose key is null, get a salt from a hash
+    of ``salt_by`` (default: all left columns); right rows of hot keys are
+    replicated once per salt.  The join then runs on ``key + salt`` as one
     shuffle join, so no task receives more than about ``1 / salts`` of a hot key.
     """
     keys = list(keys)
+    if len(keys) != 1:
+        raise ValueError("salted_join takes exactly one key column")
+    key = keys[0]
     if key_counts is None:
-        key_counts = left.groupBy(*keys).agg(F.count(F.lit(1)).alias(ROWS))
-    hot = F.broadcast(hot_keys(key_counts, keys, hot_fraction))
+        key_counts = left.groupBy(key).agg(F.count(F.lit(1)).alias(ROWS))
+    hot = [r[0] for r in hot_keys(key_counts, keys, hot_fraction).select(key).collect()]
+    is_hot = F.col(key).isin(hot) if hot else F.lit(False)
     salt_cols = [F.col(c) if isinstance(c, str) else c for c in (salt_by or left.columns)]
-
-    any_null = F.lit(False)
-    for k in keys:
-        any_null = any_null | F.col(k).isNull()
     spread = F.pmod(F.xxhash64(*salt_cols), F.lit(salts)).cast("int")
-    left_salted = (
-        left.join(hot, keys, "left")
-        .withColumn(SALT, F.when(F.col(HOT) | any_null, spread).otherwise(F.lit(0)))
-        .drop(HOT)
-    )
-    right_salted = (
-        right.join(hot, keys, "left")
-        .withColumn(
-            SALT,
-            F.explode(F.when(F.col(HOT), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))),
-        )
-        .drop(HOT)
-    )
-    return left_salted.join(right_salted, [*keys, SALT], how).drop(SALT)
+    left_salted = left.withColumn(SALT, F.when(is_hot | F.col(key).isNull(), spread).otherwise(F.lit(0)))
+    right_salted = right.withColumn(
+        SALT, F.explode(F.when(is_hot, F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))))
+    return left_salted.join(right_salted, [key, SALT], how).drop(SALT)
