@@ -76,39 +76,52 @@ NUMERIC = (T.LongType, T.IntegerType, T.ShortType, T.ByteType, T.DoubleType, T.F
 def profile_columns(df: DataFrame, numeric_types: tuple = (T.LongType,)) -> DataFrame:
     """Type, rows, missing and exact distinct values per column; summary statistics for numeric columns.
 
-    One aggregate computes everything.  Exact distinct counts and exact
-    percentiles keep a set or a value-count map per column; for very large
-    tables use ``approx_profile_columns``.
+    The table is unpivoted once into (column, value) cells and counted per
+    distinct value, so all exact distinct counts come from one shuffle.  Moments,
+    extremes and the exact interpolated quartiles are then taken from the value
+    counts (weighted percentiles), whose size is the number of distinct values,
+    not rows.  For very large tables use ``approx_profile_columns``.
     """
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    for i, f in enumerate(df.schema.fields):
-        c = F.col(f"`{f.name}`")
-        aggs += [F.count_if(c.isNull()).alias(f"_miss{i}"), F.count_distinct(c).alias(f"_dist{i}")]
-        if isinstance(f.dataType, numeric_types):
-            x = c.cast("double")
-            aggs += [F.avg(x).alias(f"_mean{i}"), F.stddev_samp(x).alias(f"_sd{i}"), F.min(x).alias(f"_min{i}"),
-                     F.percentile(x, [0.25, 0.5, 0.75]).alias(f"_q{i}"), F.max(x).alias(f"_max{i}")]
-    agg = df.agg(*aggs)
-    null = F.lit(None).cast("double")
-    rows = []
-    for i, f in enumerate(df.schema.fields):
-        numeric = isinstance(f.dataType, numeric_types)
-        rows.append(F.struct(
-            F.lit(f.name).alias("column_name"),
-            F.lit(f.dataType.simpleString()).alias("data_type"),
-            F.col(f"_miss{i}").alias("missing"),
-            F.col(f"_dist{i}").alias("distinct_values"),
-            (F.col(f"_mean{i}") if numeric else null).alias("mean"),
-            (_nan_to_null(F.col(f"_sd{i}")) if numeric else null).alias("stddev"),
-            (F.col(f"_min{i}") if numeric else null).alias("min_value"),
-            (F.col(f"_q{i}")[0] if numeric else null).alias("q1"),
-            (F.col(f"_q{i}")[1] if numeric else null).alias("median"),
-            (F.col(f"_q{i}")[2] if numeric else null).alias("q3"),
-            (F.col(f"_max{i}") if numeric else null).alias("max_value"),
-        ))
-    return agg.select(F.col("_rows").alias("total_rows"), F.inline(F.array(*rows))).select(
-        "column_name", "data_type", "total_rows", "missing", "distinct_values", "mean", "stddev", "min_value",
-        "q1", "median", "q3", "max_value")
+    fields = list(df.schema.fields)
+    numeric = [isinstance(f.dataType, numeric_types) for f in fields]
+    null_double = F.lit(None).cast("double")
+    cells = df.select(F.inline(F.array(*[
+        F.struct(F.lit(i).alias("_i"), F.col(f"`{f.name}`").cast("string").alias("_s"),
+                 (F.col(f"`{f.name}`").cast("double") if numeric[i] else null_double).alias("_v"))
+        for i, f in enumerate(fields)
+    ])))
+    counts = cells.where(F.col("_s").isNotNull()).groupBy("_i", "_s", "_v").agg(F.count(F.lit(1)).alias("_c"))
+    moments = counts.groupBy("_i").agg(
+        F.count(F.lit(1)).alias("distinct_values"),
+        F.sum("_c").alias("_n"),
+        (F.sum(F.col("_v") * F.col("_c")) / F.sum(F.when(F.col("_v").isNotNull(), F.col("_c")))).alias("mean"),
+        F.min("_v").alias("min_value"),
+        F.max("_v").alias("max_value"),
+        F.percentile("_v", [0.25, 0.5, 0.75], F.col("_c")).alias("_q"),
+    )
+    spread = counts.join(moments.select("_i", "mean", "_n"), "_i").groupBy("_i").agg(
+        F.sqrt(F.sum(F.col("_c") * (F.col("_v") - F.col("mean")) ** 2) / (F.first("_n") - 1)).alias("stddev"))
+    rows = df.agg(F.count(F.lit(1)).alias("_rows"),
+                  *[F.count_if(F.col(f"`{f.name}`").isNull()).alias(f"_miss{i}") for i, f in enumerate(fields)])
+    base = rows.select(F.col("_rows").alias("total_rows"), F.inline(F.array(*[
+        F.struct(F.lit(i).alias("_i"), F.lit(f.name).alias("column_name"),
+                 F.lit(f.dataType.simpleString()).alias("data_type"), F.col(f"_miss{i}").alias("missing"))
+        for i, f in enumerate(fields)
+    ])))
+    out = base.join(moments, "_i", "left").join(spread, "_i", "left")
+    is_numeric = F.col("_i").isin([i for i, n in enumerate(numeric) if n] or [-1])
+
+    def num(c: Column) -> Column:
+        return F.when(is_numeric, c)
+
+    return out.select(
+        "column_name", "data_type", "total_rows", "missing",
+        F.coalesce(F.col("distinct_values"), F.lit(0)).cast("long").alias("distinct_values"),
+        num(F.col("mean")).alias("mean"), num(_nan_to_null(F.col("stddev"))).alias("stddev"),
+        num(F.col("min_value")).alias("min_value"), num(F.col("_q")[0]).alias("q1"),
+        num(F.col("_q")[1]).alias("median"), num(F.col("_q")[2]).alias("q3"),
+        num(F.col("max_value")).alias("max_value"),
+    )
 
 
 def approx_profile_columns(tables: Mapping[str, DataFrame], rsd: float = 0.01, accuracy: int = 10000,
