@@ -556,12 +556,12 @@ def quality_run(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> Data
     return run(spark, base_dir, new_run_dir(spark, "quality-run"), as_of)
 
 
-# ----- reference SQL -----
+# ----- SQL statements of expected results -----
 
 SQL_DIR = os.path.join(os.path.dirname(__file__), "sql")
 
 
-def reference_sql() -> dict[str, str]:
+def expected_sql() -> dict[str, str]:
     """DuckDB SQL stating what a query returns, by query name, over views named as the tables."""
     out = {}
     for fname in sorted(os.listdir(SQL_DIR)):

@@ -1,4 +1,4 @@
-"""Each query with a reference SQL statement returns the same rows as that statement run in DuckDB."""
+"""Each query with an SQL statement of its expected result returns the same rows as that statement run in DuckDB."""
 
 from __future__ import annotations
 
@@ -14,7 +14,7 @@ TABLES = (
     "people", "emails", "person_addresses", "job_assignments", "contacts", "type_usages", "employees", "job_titles",
     "person_types", "organizations", "locations", "countries",
 )
-SQL = Q.reference_sql()
+SQL = Q.expected_sql()
 
 
 def query_function(name):
@@ -30,8 +30,8 @@ def duckdb_rows(folder: str, sql: str):
 
 
 @pytest.mark.parametrize("name", sorted(SQL))
-@pytest.mark.parametrize("folder_name", ["sf0.001", "odd"])
-def test_query_matches_reference_sql(spark, data_root, name, folder_name):
+@pytest.mark.parametrize("folder_name", ["sf0.001", "sf0.01", "odd"])
+def test_query_matches_expected_sql(spark, data_root, name, folder_name):
     folder = os.path.join(data_root, folder_name)
     if not os.path.exists(os.path.join(folder, "people.parquet")):
         pytest.skip(f"no tables in {folder}")
