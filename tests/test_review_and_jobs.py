@@ -162,3 +162,23 @@ def test_read_rejects_drifted_schema(spark):
         read_table(spark, folder, "people")
     assert "person_id" in str(err.value) and "last_name" in str(err.value)
     assert sinks.read_if_exists(spark, os.path.join(folder, "absent")) is None
+
+
+def test_ingest_writes_tables_and_counts(spark, small_dir):
+    out = tempfile.mkdtemp(prefix="ingest-")
+    counts = {r.table_name: r for r in jobs.ingest(spark, small_dir, out).collect()}
+    assert len(counts) == 7
+    people = spark.read.parquet(os.path.join(small_dir, "people.parquet"))
+    assert counts["people"].rows == people.count()
+    assert counts["people"].distinct_rows == people.distinct().count()
+    assert counts["people"].distinct_people == people.select("person_id").distinct().count()
+    assert spark.read.parquet(os.path.join(out, "emails.parquet")).count() == counts["emails"].rows
+
+
+def test_snapshot_domains(spark, small_dir):
+    snap = Q.people_snapshot(spark, small_dir)
+    per_domain = {r.domain: r["count"] for r in snap.groupBy("domain").count().collect()}
+    assert per_domain["names"] == per_domain["dob"] == Q.clean_person_names(spark, small_dir).count()
+    assert per_domain["nino"] == Q.validate_ni_numbers(spark, small_dir).count()
+    assert per_domain["addresses"] == Q.validate_person_addresses(spark, small_dir).count()
+    assert snap.select("dq_copy").distinct().count() == 1
