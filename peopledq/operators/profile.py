@@ -327,3 +327,42 @@ def deduplicate(df: DataFrame) -> DataFrame:
 
 def drop_incomplete(df: DataFrame) -> DataFrame:
     return df.dropna(how="any")
+
+
+def preview(df: DataFrame, order_by: Sequence[str], n: int = 10, offset: int = 0, position: str = "head") -> DataFrame:
+    """Head, tail, or a page starting at ``offset`` of the rows in ``order_by`` order.
+
+    A head or page is a distributed top-k; a tail is the head of the reversed order,
+    put back in order.  Only the returned rows are numbered.
+    """
+    order = [F.col(c).asc_nulls_last() for c in order_by]
+    if position == "tail":
+        reverse = [F.col(c).desc_nulls_first() for c in order_by]
+        return df.orderBy(*reverse).limit(n).orderBy(*order)
+    if position == "page":
+        return df.orderBy(*order).offset(offset).limit(n)
+    return df.orderBy(*order).limit(n)
+
+
+def group_mean(df: DataFrame, by: Sequence[str], value: str) -> DataFrame:
+    """Mean of ``value`` per group, highest first (nulls last)."""
+    return df.groupBy(*by).agg(F.count(F.lit(1)).alias("rows"), F.avg(F.col(value).cast("double")).alias(
+        f"mean_{value}")).orderBy(F.col(f"mean_{value}").desc_nulls_last(), *by)
+
+
+def pivot_mean(df: DataFrame, index: str, columns: str, value: str, values: Sequence[str]) -> DataFrame:
+    """Mean of ``value`` by ``index`` with one column per listed value of ``columns``."""
+    return df.groupBy(index).pivot(columns, list(values)).agg(F.avg(F.col(value).cast("double")))
+
+
+def select_columns(df: DataFrame, keep: Sequence[str] | None = None, drop: Sequence[str] = (),
+                   rename: dict[str, str] | None = None, types: Sequence[type] = (),
+                   where: Column | None = None) -> DataFrame:
+    """Projection by name or by type, renames, drops and a compound filter, in one plan."""
+    out = df.where(where) if where is not None else df
+    cols = list(keep) if keep is not None else list(out.columns)
+    if types:
+        cols = [f.name for f in out.schema.fields if f.name in cols and isinstance(f.dataType, tuple(types))]
+    cols = [c for c in cols if c not in set(drop)]
+    out = out.select(*[F.col(f"`{c}`") for c in cols])
+    return out.withColumnsRenamed(rename) if rename else out

@@ -120,3 +120,17 @@ class Tables:
         if key not in self._cache:
             self._cache[key] = distinct_rows(self[name], COPY_KEYS.get(name))
         return self._cache[key]
+
+
+def register_views(spark: SparkSession, base_dir: str, names: Iterable[str] | None = None) -> list[str]:
+    """Register each table of ``base_dir`` as a temporary view under its own name."""
+    names = list(names or SCHEMAS)
+    for name in names:
+        read_table(spark, base_dir, name).createOrReplaceTempView(name)
+    return names
+
+
+def run_query(spark: SparkSession, base_dir: str, sql: str, params: dict | None = None) -> DataFrame:
+    """Run parameterised SQL over the tables of ``base_dir``; parameters are bound, never pasted into the text."""
+    register_views(spark, base_dir)
+    return spark.sql(sql, args=params or {})

@@ -33,3 +33,25 @@ def test_profile_columns_matches_pandas(spark, small_dir):
                 assert close(got_q, v.quantile(q)), (name, q)
         else:
             assert r.mean is None and r.median is None, name
+
+
+def test_sql_preview_and_projection(spark, small_dir):
+    from pyspark.sql import functions as F
+
+    from peopledq.operators import profile
+    from peopledq.sources.tables import run_query
+
+    n = run_query(spark, small_dir, "SELECT count(*) AS n FROM people WHERE sex = :sex", {"sex": "F"}).collect()[0].n
+    assert n == spark.read.parquet(os.path.join(small_dir, "people.parquet")).where(F.col("sex") == "F").count()
+    emp = spark.read.parquet(os.path.join(small_dir, "employees.parquet"))
+    ids = [r.employee_id for r in emp.select("employee_id").orderBy("employee_id").collect()]
+    assert [r.employee_id for r in profile.preview(emp, ["employee_id"], 3).collect()] == ids[:3]
+    assert [r.employee_id for r in profile.preview(emp, ["employee_id"], 3, position="tail").collect()] == ids[-3:]
+    assert [r.employee_id for r in profile.preview(emp, ["employee_id"], 3, 5, "page").collect()] == ids[5:8]
+    picked = profile.select_columns(emp, drop=["email"], rename={"salary": "pay"}, where=F.col("salary") > 0)
+    assert "email" not in picked.columns and "pay" in picked.columns
+    means = profile.group_mean(emp, ["department_id"], "salary")
+    assert means.count() == emp.select("department_id").distinct().count()
+    pivot = profile.pivot_mean(emp.withColumn("band", F.when(F.col("salary") > 50000, "hi").otherwise("lo")),
+                               "department_id", "band", "salary", ["hi", "lo"])
+    assert pivot.columns == ["department_id", "hi", "lo"]
