@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from peopledq.llm import decontaminate, near_dedup, quality_rules, token_counts
+from peopledq.llm import decontaminate, near_dedup, quality_rules, repeated_text, token_counts
 from peopledq.llm.tables import corpus_table
 
 
@@ -40,3 +40,8 @@ def document_token_counts(spark: SparkSession, base_dir: str, vocabulary: str |
 def near_duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """The group of near-duplicates that every document belongs to; the least id of a group is kept."""
     return near_dedup.near_duplicates(corpus_table(spark, base_dir, "documents")).withColumn("kept", F.expr("doc_id = component_id"))
+
+
+def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What is left of every document without the 400-byte strings that occur more than once."""
+    return repeated_text.repeats(corpus_table(spark, base_dir, "documents"))
