@@ -7,7 +7,16 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from peopledq.llm import decontaminate, near_dedup, quality_rules, repeated_text, token_counts
+from peopledq.llm import (
+    curriculum,
+    decontaminate,
+    kd_shards,
+    near_dedup,
+    quality_rules,
+    repeated_text,
+    token_counts,
+    url_filter,
+)
 from peopledq.llm.tables import corpus_table
 
 
@@ -45,3 +54,21 @@ def near_duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
     """What is left of every document without the 400-byte strings that occur more than once."""
     return repeated_text.repeats(corpus_table(spark, base_dir, "documents"))
+
+
+def judged_urls(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whether rules or the character models allow the URL of every page."""
+    return url_filter.judge(corpus_table(spark, base_dir, "pages"))
+
+
+def source_mix(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many words of every document the training mix takes."""
+    plan = curriculum.plan_mix(corpus_table(spark, base_dir, "documents").select("doc_id", "source", "text"))
+    return plan.select("doc_id", "size", "source_size", "target", (F.col("whole") * F.col("size") + F.col("part")).alias("taken"))
+
+
+def document_shards(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The shard of every document and its place there; shards hold nearly equal bytes."""
+    return kd_shards.assign_shards(corpus_table(spark, base_dir, "documents")).select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", F.col("slot").cast("long").alias("slot"),
+        F.lit(None).cast("int").alias("grown_shard"))
