@@ -34,6 +34,8 @@ def _by_node(values: dict[int, object]) -> Column:
 
 def _split(points: DataFrame, nodes: dict[int, int]) -> dict[int, tuple[str, float]]:
     """For each node, given how many shards it holds, the dimension and the point at which to split it."""
+    if not nodes:
+        return {}
     inside = points.where(F.col("node").isin(list(nodes)))
     spread = inside.groupBy("node").agg(*[f(d).alias(f"{f.__name__}_{d}") for d in DIMENSIONS for f in (F.min, F.max)], F.sum("size").alias("size")).collect()
     widest = {r["node"]: max(DIMENSIONS, key=lambda d: r[f"max_{d}"] - r[f"min_{d}"]) for r in spread}
@@ -60,15 +62,27 @@ def _split(points: DataFrame, nodes: dict[int, int]) -> dict[int, tuple[str, flo
     return {n: (widest[n], high[n]) for n in low}
 
 
+def _weighed(documents: DataFrame, *more: Column) -> DataFrame:
+    text = F.coalesce("text", F.lit(""))
+    return documents.select(
+        "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"), *more)
+
+
 def assign_shards(documents: DataFrame, *, shards: int = 8) -> DataFrame:
     """One row per document row: ``doc_id``, ``size``, ``text_crc32``, ``shard`` from 0 and ``slot``, gapless from 0 in each shard."""
-    text = F.coalesce("text", F.lit(""))
-    rows = stored(documents.select("doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32")), "sizes")
-    return running_sums(_placed(rows, shards), "shard", {"slot": F.lit(1)}, ["doc_id", "text_crc32"])
+    rows = stored(_weighed(documents), "sizes")
+    return running_sums(_placed(rows, rows, shards), "shard", {"slot": F.lit(1)}, ["doc_id", "text_crc32"])
+
+
+def with_shards(documents: DataFrame, *, shards: int = 8) -> DataFrame:
+    """The rows of ``documents`` with ``shard`` and ``slot``; columns of these names are replaced."""
+    placed = _placed(_weighed(documents, F.struct("*").alias("document")), stored(_weighed(documents), "sizes"), shards)
+    placed = running_sums(placed, "shard", {"slot": F.lit(1)}, ["doc_id", "text_crc32"])
+    return placed.select(*[F.col(f"document.`{c}`") for c in documents.columns if c not in ("shard", "slot")], "shard", "slot")
 
 
-def _placed(rows: DataFrame, shards: int) -> DataFrame:
-    """Adds ``shard`` to rows with ``doc_id``, ``size`` and ``text_crc32``."""
+def _placed(documents: DataFrame, rows: DataFrame, shards: int) -> DataFrame:
+    """Adds ``shard`` to ``documents``; ``rows`` has their ``doc_id``, ``size`` and ``text_crc32`` ready for many passes."""
     total = rows.agg(F.sum("size")).first()[0] or 0
     # At most 8 * shards groups can be this heavy.
     heavy = [tuple(r) for r in rows.groupBy("text_crc32", "size").agg(F.sum("size").alias("all")).where(F.col("all") * 8 * shards > total).select("text_crc32", "size").collect()]
@@ -77,19 +91,18 @@ def _placed(rows: DataFrame, shards: int) -> DataFrame:
         is_heavy = is_heavy | ((F.col("text_crc32") == crc) & (F.col("size") == size))
     # Between 0 and 1, the same for equal texts, or for each document of a heavy group its own.
     fraction = F.pmod(F.when(is_heavy, F.xxhash64("doc_id")).otherwise(F.xxhash64("text_crc32", "size")), F.lit(1 << 52)) / float(1 << 52)
-    points = rows.withColumn("checksum", fraction).withColumn("length", F.log2(F.col("size") + F.col("checksum")) / 8).withColumn("node", F.lit(1))
-    leaves, nodes = {}, {1: shards} if total else {}
+    place = lambda df: df.withColumn("checksum", fraction).withColumn("length", F.log2(F.col("size") + F.col("checksum")) / 8)
+    points, node = place(rows), F.lit(1)
+    leaves, nodes = {}, {1: shards}
     while nodes:
-        cuts = _split(points, {n: k for n, k in nodes.items() if k > 1}) if any(k > 1 for k in nodes.values()) else {}
+        cuts = _split(points.withColumn("node", node), {n: k for n, k in nodes.items() if k > 1})
         leaves |= {n: k for n, k in nodes.items() if n not in cuts}
-        side = F.col("node")
+        before = node
         for n, (dimension, point) in cuts.items():
-            side = F.when(F.col("node") == n, F.when(F.col(dimension) <= point, 2 * n).otherwise(2 * n + 1)).otherwise(side)
-        points = points.withColumn("node", side)
+            node = F.when(before == n, F.when(F.col(dimension) <= point, 2 * n).otherwise(2 * n + 1)).otherwise(node)
         nodes = {c: k for n in cuts for c, k in ((2 * n, nodes[n] // 2), (2 * n + 1, nodes[n] - nodes[n] // 2))}
     # Leaves in the order of the tree from left to right.
-    order = sorted(leaves, key=lambda n: bin(n)[3:])
     shard = F.lit(0)
-    for i, n in enumerate(order):
+    for i, n in enumerate(sorted(leaves, key=lambda n: bin(n)[3:])):
         shard = F.when(F.col("node") == n, i).otherwise(shard)
-    return points.withColumn("shard", shard.cast("int")).drop("node", *DIMENSIONS)
+    return place(documents).withColumn("node", node).withColumn("shard", shard.cast("int")).drop("node", *DIMENSIONS)

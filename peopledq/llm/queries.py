@@ -12,6 +12,8 @@ from peopledq.llm import (
     decontaminate,
     kd_shards,
     near_dedup,
+    neighbours,
+    personal_data,
     quality_rules,
     repeated_text,
     token_counts,
@@ -72,3 +74,19 @@ def document_shards(spark: SparkSession, base_dir: str) -> DataFrame:
     return kd_shards.assign_shards(corpus_table(spark, base_dir, "documents")).select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", F.col("slot").cast("long").alias("slot"),
         F.lit(None).cast("int").alias("grown_shard"))
+
+
+def document_quality_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A quality score for every document, learned from two thirds of the labels; the rest is held out for testing."""
+    documents, labels = corpus_table(spark, base_dir, "documents"), corpus_table(spark, base_dir, "labels")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    space = neighbours.learn(documents, labels.where(~held_out))
+    return documents.select("doc_id", held_out.alias("held_out"), neighbours.score("text", space).alias("score")).withColumn(
+        "predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def personal_data_spans(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Where every document holds personal data, by patterns and by a tagger learned from them."""
+    documents = corpus_table(spark, base_dir, "documents")
+    rows = documents.select("doc_id", personal_data.found("text", personal_data.learn(documents)).alias("found"))
+    return rows.select("doc_id", *[f"found.n_{k}" for k in personal_data.KINDS], F.sha2("found.base", 256).alias("base_sha256"), "found.spans")
