@@ -8,10 +8,13 @@ exhaustively; a larger one branches by two further minwise shingles.  With a
 similarity of 0.75 a pair follows at least one branch of a tree all the way down with
 a chance of 8/9 at any depth, so six trees miss fewer than two pairs in a million.
 
-Comparisons use the full shingle sets.  A leaf hands on only the links that connect
-its documents, never all its pairs.  Nodes that stay large to the last level hold
-classes that are nearly equal.  They are compared in blocks that share a pivot, and
-what did not join the pivot's component is then compared with every block.
+A leaf first drops what can't be similar: of 32 minwise shingles, a pair with a
+similarity of 0.75 shares fewer than 11 less than once in ten million times.  Links are
+then confirmed on the full shingle sets.  A leaf hands on only the links that connect
+its documents, never all its pairs.  A large node that hardly
+shrinks holds classes that are nearly equal, and further branches would only repeat it.
+It is compared in blocks that share a pivot, and what did not join the pivot's component
+is then compared with every block.
 
 Documents without words are linked with nothing.  Rows that repeat a ``doc_id`` are
 judged each by its own text.  Shingles are compared as 64-bit hashes.
@@ -21,6 +24,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import reduce
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +33,7 @@ from pyspark.sql import functions as F
 
 from peopledq.llm import texts
 from peopledq.llm.components import components
-from peopledq.llm.tables import stored
+from peopledq.llm.tables import joined_to_few, stored
 
 SHINGLE = 5
 TREES = 6
@@ -37,7 +41,11 @@ BRANCHES = 2
 #: Minwise shingles of a document; no path uses one twice within ``LEVELS``.
 MINIMA = 32
 LEVELS = 7
-LEAF = 64
+LEAF = 512
+#: A large node that keeps this share of its parent holds classes that are nearly equal.
+KEPT = 0.8
+#: Equal minwise shingles, of ``MINIMA``, that a pair needs to be compared in full.
+ALIKE = 11
 
 
 def _shingle_sets(data: np.ndarray, offsets: np.ndarray) -> Iterator[np.ndarray]:
@@ -54,7 +62,7 @@ def _shingle_sets(data: np.ndarray, offsets: np.ndarray) -> Iterator[np.ndarray]
 
 
 def sketch(column: pa.Array) -> pa.Array:
-    """Per text: the size of its set, 128 bits that name the set, and its minwise shingles."""
+    """Per text: the size of its set, 128 bits that name the set, and 32 bits of each minwise shingle."""
     sizes, names, minima = np.zeros(len(column), np.int64), np.zeros((len(column), 2), np.uint64), np.zeros((len(column), MINIMA), np.uint64)
     for first_row, data, offsets in texts.pieces(column):
         sets = list(_shingle_sets(data, offsets))
@@ -70,7 +78,7 @@ def sketch(column: pa.Array) -> pa.Array:
     full = np.arange(len(column) + 1, dtype=np.int32)
     return pa.StructArray.from_arrays(
         [pa.array(sizes), pa.FixedSizeBinaryArray.from_buffers(pa.binary(16), len(column), [None, pa.py_buffer(names.tobytes())]).cast(pa.binary()),
-         pa.ListArray.from_arrays(pa.array(full * MINIMA), pa.array(minima.view(np.int64).ravel()))],
+         pa.ListArray.from_arrays(pa.array(full * MINIMA), pa.array((minima >> np.uint64(32)).astype(np.uint32).view(np.int32).ravel()))],
         names=["n_shingles", "name", "minima"])
 
 
@@ -90,50 +98,79 @@ def connect(sets: list[np.ndarray], percent: int) -> np.ndarray:
     every, owner = every[order], owner[order]
     number = np.concatenate([[0], np.cumsum(every[1:] != every[:-1])]) if len(every) else np.zeros(0, np.int64)
     often = np.bincount(number, minlength=1)[number] > 1
-    number, owner = number[often], owner[often]
+    owner = owner[often]
+    number = np.unique(number[often], return_inverse=True)[1]
     common = np.zeros((n, n), np.int64)
-    for a in range(0, len(number), 1 << 16):
-        part = slice(a, a + (1 << 16))
+    step = max(1, (1 << 22) // n)
+    for a in range(0, len(number), step):
+        part = slice(a, a + step)
         which = number[part] - number[a]
         has = np.zeros((int(which[-1]) + 1, n), np.float32)
         has[which, owner[part]] = 1
         if a and number[a] == number[a - 1]:
             # A shingle cut in two: its earlier owners meet the later ones here.
-            earlier = owner[:a][number[:a] == number[a]]
+            earlier = owner[np.searchsorted(number, number[a]):a]
             later = owner[part][which == 0]
             common[np.ix_(earlier, later)] += 1
             common[np.ix_(later, earlier)] += 1
         common += (has.T @ has).astype(np.int64)
     linked = 100 * common >= percent * (size[:, None] + size[None, :] - common)
-    first = np.arange(n)
+    return _first_connected(linked)
+
+
+def _leaves_of(batches: Iterator[pa.RecordBatch], value: str) -> Iterator[tuple[list[int], list]]:
+    """The classes and values of each leaf; rows come sorted by ``leaf``, which may go on in the next batch."""
+    leaf, classes, values = None, [], []
+    for batch in (b.slice(i, 256) for b in batches for i in range(0, len(b), 256)):
+        for key, number, v in zip(batch["leaf"].to_pylist(), batch["class"].to_pylist(), batch[value].to_pylist()):
+            if key != leaf:
+                if len(classes) > 1:
+                    yield classes, values
+                leaf, classes, values = key, [], []
+            classes.append(number)
+            values.append(v)
+    if len(classes) > 1:
+        yield classes, values
+
+
+def _in_batches(rows: Iterator[tuple[int, int]], names: tuple[str, str]) -> Iterator[pa.RecordBatch]:
+    while part := list(islice(rows, 10_000)):
+        yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*part)], names=list(names))
+
+
+def _first_connected(linked: np.ndarray) -> np.ndarray:
+    """For each member of a symmetric relation, the first member that it is connected with."""
+    first = np.arange(len(linked))
     while True:
-        lower = np.where(linked, first[None, :], n).min(axis=1)
-        lower = np.minimum(lower, first)
-        lower = lower[lower]
+        lower = np.minimum(first, np.where(linked, first[None, :], len(linked)).min(axis=1))
         if (lower == first).all():
             return first
-        first = lower
+        first = lower[lower]
 
 
-def compare_leaves(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
-    """Links between the classes of each leaf; rows come sorted by ``leaf``, which may go on in the next batch."""
-    schema = pa.schema([("a", pa.int64()), ("b", pa.int64())])
-    leaf, classes, sets = None, [], []
+def alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Members of each leaf that may be similar to another: groups named by a hash of their classes."""
+    def rows() -> Iterator[tuple[int, int]]:
+        for classes, minima in _leaves_of(batches, "minima"):
+            m = np.array(minima, np.int32)
+            group = _first_connected((m[:, None, :] == m[None, :, :]).sum(axis=2) >= ALIKE)
+            numbers = np.array(classes, np.int64)
+            for g in np.flatnonzero(np.bincount(group) > 1).tolist():
+                inside = numbers[group == g]
+                name = int(texts.mix(inside.view(np.uint64)).sum(dtype=np.uint64).view(np.int64))
+                yield from ((name, c) for c in inside.tolist())
 
-    def links() -> list[dict]:
-        first = connect(sets, percent).tolist() if len(sets) > 1 else []
-        return [{"a": classes[i], "b": classes[j]} for i, j in enumerate(first) if i != j]
+    return _in_batches(rows(), ("leaf", "class"))
 
-    for batch in batches:
-        out = []
-        for key, number, shingles in zip(batch["leaf"].to_pylist(), batch["class"].to_pylist(), batch["shingles"]):
-            if key != leaf:
-                out += links()
-                leaf, classes, sets = key, [], []
-            classes.append(number)
-            sets.append(np.frombuffer(shingles.as_py(), np.uint64))
-        yield pa.RecordBatch.from_pylist(out, schema)
-    yield pa.RecordBatch.from_pylist(links(), schema)
+
+def compare_leaves(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+    """Links that connect the similar classes of each leaf."""
+    def rows() -> Iterator[tuple[int, int]]:
+        for classes, shingles in _leaves_of(batches, "shingles"):
+            first = connect([np.frombuffer(s, np.uint64) for s in shingles], percent).tolist()
+            yield from ((classes[i], classes[j]) for i, j in enumerate(first) if i != j)
+
+    return _in_batches(rows(), ("a", "b"))
 
 
 def _children(level: int) -> Column:
@@ -145,21 +182,25 @@ def _children(level: int) -> Column:
 def _leaves(classes: DataFrame) -> tuple[DataFrame, DataFrame | None]:
     """Members of the small nodes (``leaf``, ``class``), equal nodes once, and (``node``, ``class``) of those that stay large."""
     trees = F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree")
-    members = classes.select("class", "minima", trees).withColumn("node", F.lit(0).cast("long"))
-    leaves = []
+    members = classes.select("class", "minima", trees).withColumns({"node": F.lit(0).cast("long"), "n": F.lit(None).cast("long")})
+    leaves, equal = [], []
     for level in range(LEVELS):
-        members = stored(members.select("class", "tree", _children(level).alias("node")), "branches")
+        members = stored(members.select("class", "tree", F.col("n").alias("parent"), _children(level).alias("node")), "branches")
         nodes = stored(
-            members.groupBy("node").agg(F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("class")).alias("leaf")).where("n > 1"), "nodes")
+            members.groupBy("node").agg(F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("class")).alias("leaf"), F.min("parent").alias("parent"))
+            .where("n > 1"), "nodes")
         small = nodes.where(F.col("n") <= LEAF).groupBy("n", "leaf").agg(F.min("node").alias("node"))
         leaves.append(members.join(small, "node").select("leaf", "class"))
-        large = nodes.where(F.col("n") > LEAF).select("node")
+        large = nodes.where(F.col("n") > LEAF)
+        last = F.lit(level == LEVELS - 1) | F.coalesce(F.col("n") >= KEPT * F.col("parent"), F.lit(False))
+        ended, large = large.where(last), large.where(~last)
+        if not ended.isEmpty():
+            once = ended.groupBy("n", "leaf").agg(F.min("node").alias("node"))
+            equal.append(members.join(once, "node").select("node", "class"))
         if large.isEmpty():
-            return reduce(DataFrame.unionByName, leaves).distinct(), None
-        members = members.join(large, "node")
-        if level < LEVELS - 1:
-            members = members.join(classes.select("class", "minima"), "class")
-    return reduce(DataFrame.unionByName, leaves).distinct(), members.select("node", "class").distinct()
+            break
+        members = members.drop("parent").join(large.select("node", "n"), "node").join(classes.select("class", "minima"), "class")
+    return reduce(DataFrame.unionByName, leaves).distinct(), reduce(DataFrame.unionByName, equal).distinct() if equal else None
 
 
 def _compared(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -193,15 +234,16 @@ def _large_nodes(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame
 
 def near_duplicates(documents: DataFrame, *, percent: int = 75) -> DataFrame:
     """One row per document row: ``doc_id``, ``n_shingles``, and ``component_id``, the least ``doc_id`` of its near-duplicates."""
-    rows = documents.select("doc_id", F.arrow_udf(sketch, "n_shingles long, name binary, minima array<long>")("text").alias("s"))
+    rows = documents.select("doc_id", F.arrow_udf(sketch, "n_shingles long, name binary, minima array<int>")("text").alias("s"))
     rows = stored(rows.select("doc_id", "s.*", F.xxhash64("s.name").alias("class")), "sketches")
     # Equal sets have equal minima, so any row's will do.
     classes = stored(rows.where("n_shingles > 0").groupBy("class").agg(F.min("doc_id").alias("lowest"), F.first("minima").alias("minima")), "classes")
     leaves, large = _leaves(classes)
-    leaves = stored(leaves, "leaves")
-    needed = leaves.select("class").distinct() if large is None else leaves.select("class").union(large.select("class")).distinct()
-    needed = needed.join(classes.select("class", "lowest"), "class")
-    texts_of = documents.select("doc_id", "text").join(needed.select(F.col("lowest").alias("doc_id"), F.col("class").alias("wanted")), "doc_id")
+    leaves = leaves.join(classes.select("class", "minima"), "class").repartition("leaf").sortWithinPartitions("leaf")
+    leaves = stored(leaves.select("leaf", "class", "minima").mapInArrow(alike, "leaf long, class long").distinct(), "leaves")
+    needed = leaves.select("class") if large is None else leaves.select("class").union(large.select("class"))
+    needed = stored(needed.distinct().join(classes, "class").select(F.col("lowest").alias("doc_id"), F.col("class").alias("wanted")), "compared")
+    texts_of = joined_to_few(documents.select("doc_id", "text"), needed, "doc_id")
     sets = texts_of.select("wanted", F.arrow_udf(shingle_sets, "name binary, shingles binary")("text").alias("s"))
     sets = stored(
         sets.where(F.xxhash64("s.name") == F.col("wanted")).select(F.col("wanted").alias("class"), "s.shingles"), "shingle-sets")

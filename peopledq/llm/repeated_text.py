@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from peopledq.llm import texts
-from peopledq.llm.tables import stored
+from peopledq.llm.tables import joined_to_few, stored
 
 LENGTH = 400
 GRAM = 32
@@ -220,9 +220,9 @@ def repeats(documents: DataFrame) -> DataFrame:
     pieces = stored(pieces, "pieces")
     contested = pieces.groupBy("key").agg(F.count(F.lit(1)).alias("kinds"), F.max("twice").alias("any_twice")).where("kinds > 1 or any_twice").select("key")
 
-    wanted = distinct.join(shared.select("text_no").distinct(), "text_no").select("doc_id", "sha256", "text_no")
+    wanted = stored(distinct.join(shared.select("text_no").distinct(), "text_no").select("doc_id", "sha256", "text_no"), "wanted")
     bodies = stored(
-        documents.select("doc_id", "text").join(wanted, "doc_id").where(F.sha2("text", 256) == F.col("sha256"))
+        joined_to_few(documents.select("doc_id", "text"), wanted, "doc_id").where(F.sha2("text", 256) == F.col("sha256"))
         .select("text_no", "text"), "shared-texts")
     asked = pieces.join(contested, "key").select("one.text_no", F.struct("key", "bytes", "one.start", "one.size").alias("part"))
     asked = asked.groupBy("text_no").agg(F.collect_list("part").alias("parts"))

@@ -25,6 +25,15 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def joined_to_few(df: DataFrame, few: DataFrame, key: str, limit: int = 1 << 20) -> DataFrame:
+    """``df`` joined to the short rows of ``few``, a stored table.
+
+    Up to ``limit`` rows they are broadcast, so that ``df``, with its texts, stays
+    where it is; beyond that both sides are shuffled.
+    """
+    return df.join(F.broadcast(few) if few.count() <= limit else few, key)
+
+
 def running_sums(df: DataFrame, group: str, values: dict[str, str | Column], key: list[str]) -> DataFrame:
     """Adds, for each name in ``values``, the sum over the rows of the same group before this one.
 

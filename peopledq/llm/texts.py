@@ -1,6 +1,6 @@
 """Whole text columns as flat byte arrays, for vectorised work inside Arrow UDFs.
 
-A batch is cut between documents into pieces of about two megabytes, so the
+A batch is cut between documents into pieces of about half a megabyte, so the
 temporary arrays stay small whatever the batch holds; only a single longer
 document makes a longer piece.
 """
@@ -14,7 +14,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-PIECE = 2 << 20
+PIECE = 1 << 19
 
 #: Blank, tab, line feed, vertical tab, form feed and carriage return part words.
 BLANK = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
@@ -99,7 +99,7 @@ def _powers(bits: int) -> tuple[np.ndarray, np.ndarray]:
 
 def span_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
     """A 64-bit hash of every ``data[start:end]``, the same for equal bytes anywhere."""
-    power, inverse = _powers(max(21, int(len(data)).bit_length()))
+    power, inverse = _powers(max(19, int(len(data)).bit_length()))
     total = np.zeros(len(data) + 1, np.uint64)
     np.cumsum((data.astype(np.uint64) + np.uint64(1)) * power[:len(data)], out=total[1:])
     return mix((total[end] - total[start]) * inverse[start])
