@@ -13,7 +13,7 @@ similarity of 0.75 shares fewer than 11 less than once in ten million times.  Li
 then confirmed on the full shingle sets.  A leaf hands on only the links that connect
 its documents, never all its pairs.  A large node that hardly
 shrinks holds classes that are nearly equal, and further branches would only repeat it.
-It is compared in blocks that share a pivot, and what did not join the pivot's component
+It is compared in blocks that share a pivot, and what did not join the largest component
 is then compared with every block.
 
 Documents without words are linked with nothing.  Rows that repeat a ``doc_id`` are
@@ -189,8 +189,8 @@ def _leaves(classes: DataFrame) -> tuple[DataFrame, DataFrame | None]:
         nodes = stored(
             members.groupBy("node").agg(F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("class")).alias("leaf"), F.min("parent").alias("parent"))
             .where("n > 1"), "nodes")
-        small = nodes.where(F.col("n") <= LEAF).groupBy("n", "leaf").agg(F.min("node").alias("node"))
-        leaves.append(members.join(small, "node").select("leaf", "class"))
+        small = stored(nodes.where(F.col("n") <= LEAF).groupBy("n", "leaf").agg(F.min("node").alias("node")), "small-nodes")
+        leaves.append(joined_to_few(members, small, "node").select("leaf", "class"))
         large = nodes.where(F.col("n") > LEAF)
         last = F.lit(level == LEVELS - 1) | F.coalesce(F.col("n") >= KEPT * F.col("parent"), F.lit(False))
         ended, large = large.where(last), large.where(~last)
@@ -212,9 +212,9 @@ def _compared(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 def _large_nodes(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Links within nodes (``node``, ``class``) of any size, for classes that are nearly equal.
 
-    Every block is compared together with the node's pivot.  Classes that reach the
-    pivot need no comparison with one another; the others, few in such nodes, are
-    compared with every block.
+    Every block is compared together with the node's pivot.  Classes of the largest
+    component that results need no comparison with one another; the others, few in
+    such nodes, are compared with every block.
     """
     order = F.xxhash64("class")
     nodes = members.groupBy("node").agg(F.ceil(F.count(F.lit(1)) / LEAF).cast("int").alias("blocks"), F.min(order).alias("pivot"))
@@ -224,7 +224,7 @@ def _large_nodes(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame
     first = members.select("node", "class", F.explode(F.when(F.col("pivot"), F.col("blocks")).otherwise(F.array("own"))).alias("block"))
     links = stored(_compared(first.select(F.xxhash64("node", "block").alias("leaf"), "class"), sets, percent), "pivot-links")
     members = members.join(components(links).withColumnRenamed("node", "class"), "class", "left").withColumn("component", F.coalesce("component", "class"))
-    main = members.where("pivot").select("node", F.col("component").alias("main"))
+    main = members.groupBy("node", "component").count().groupBy("node").agg(F.max_by("component", F.struct("count", "component")).alias("main"))
     apart = members.join(main, "node").where("component <> main").select("node", "class", F.col("own").alias("group"), "blocks")
     with_all = apart.select("node", "group", F.explode("blocks").alias("own"), "class")
     all_blocks = apart.select("node", "group").distinct().join(members, "node").select("node", "group", "own", "class")
