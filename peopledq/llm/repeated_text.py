@@ -33,7 +33,7 @@ from peopledq.llm.tables import joined_to_few, stored
 LENGTH = 400
 GRAM = 32
 #: Bytes of stretches that are sorted at once; stretches of one key stay together.
-SORTED_BYTES = 4 << 20
+SORTED_BYTES = 1 << 20
 
 
 def _least_in_windows(values: np.ndarray, width: int) -> np.ndarray:
