@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from peopledq.functions.dates import current_closed, date_lit
 from peopledq.functions.frames import flag_count, pct, share_over
+from peopledq.functions.text import is_blank
 from peopledq.operators.review import DOMAINS, FLAGS, any_issue
 
 INCONSISTENCY_WORDS = r"(?i)inconsisten|mismatch|conflict"
@@ -51,11 +52,11 @@ def completeness_score(versions: DataFrame, emails: DataFrame, as_of) -> DataFra
     with_email = emails.where(
         F.col("person_id").isNotNull() & (F.col("date_from") <= d)
         & (F.col("date_to").isNull() | (F.col("date_to") >= d))
-        & (F.trim(F.col("email_address")) != "")
+        & ~is_blank("email_address")
     ).select("person_id").distinct().withColumn("_has_email", F.lit(True))
 
     def present(c: str) -> Column:
-        return F.col(c).isNotNull() & (F.trim(F.col(c)) != "")
+        return ~is_blank(c)
 
     complete = (present("first_name") & present("last_name") & present("national_identifier")
                 & F.col("date_of_birth").isNotNull() & F.coalesce(F.col("_has_email"), F.lit(False)))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from peopledq.functions.frames import pct
+from peopledq.functions.text import is_blank
 
 
 def _union(parts: Sequence[DataFrame]) -> DataFrame:
@@ -100,7 +101,7 @@ def profile_columns(df: DataFrame, numeric_types: tuple = (T.LongType,)) -> Data
         F.percentile("_v", [0.25, 0.5, 0.75], F.col("_c")).alias("_q"),
     )
     spread = counts.join(moments.select("_i", "mean", "_n"), "_i").groupBy("_i").agg(
-        F.sqrt(F.sum(F.col("_c") * (F.col("_v") - F.col("mean")) ** 2) / (F.first("_n") - 1)).alias("stddev"))
+        F.sqrt(F.try_divide(F.sum(F.col("_c") * (F.col("_v") - F.col("mean")) ** 2), F.first("_n") - 1)).alias("stddev"))
     rows = df.agg(F.count(F.lit(1)).alias("_rows"),
                   *[F.count_if(F.col(f"`{f.name}`").isNull()).alias(f"_miss{i}") for i, f in enumerate(fields)])
     base = rows.select(F.col("_rows").alias("total_rows"), F.inline(F.array(*[
@@ -270,7 +271,7 @@ def text_profile(columns: Mapping[str, DataFrame]) -> DataFrame:
         parts.append(df.where(c.isNotNull()).agg(
             F.lit(label).alias("column_name"), F.count(F.lit(1)).alias("value_count"),
             F.min(n).cast("int").alias("min_length"), F.max(n).cast("int").alias("max_length"),
-            F.avg(n).alias("mean_length"), F.count_if(F.trim(c) == "").alias("blank_count")))
+            F.avg(n).alias("mean_length"), F.count_if(is_blank(c)).alias("blank_count")))
     return _union(parts)
 
 

@@ -1,14 +1,15 @@
 """Incremental validation of people rows as new files arrive, with Structured Streaming.
 
 The name, birth-date and NI-number rules are row-level, so they run unchanged
-on a stream.  Repeated deliveries of the same version are dropped with a
-watermark on the update stamp: rows arrive by ``last_update_date``, a few late,
-so state is kept only for ``late_by`` behind the newest stamp seen.
+on each batch of new files.  A version is added only if the results lack it, so
+repeated deliveries and restarts add nothing, and rows count however late they come.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -17,6 +18,7 @@ from peopledq.operators.names import with_name_steps
 from peopledq.operators.nino import with_nino_status
 from peopledq.functions.text import yn
 from peopledq.schemas import PEOPLE
+from peopledq.sources.sinks import read_if_exists
 
 VERSION_KEY = ("person_id", "effective_start_date", "effective_end_date")
 OUTPUT_COLUMNS = (
@@ -39,17 +41,22 @@ def validate_people_rows(people: DataFrame, as_of) -> DataFrame:
 
 
 def start_people_validation(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str, as_of,
-                            late_by: str = "7 days", available_now: bool = True) -> StreamingQuery:
+                            available_now: bool = True) -> StreamingQuery:
     """Validate every people file that lands in ``source_dir`` and append the results to ``out_dir``.
 
     ``checkpoint_dir`` must be a shared folder: it holds the stream's progress,
     so a restarted query resumes where it stopped and writes each file once.
     """
+    def add_new(batch: DataFrame, _: int) -> None:
+        rows = validate_people_rows(batch.dropDuplicates(list(VERSION_KEY)), as_of)
+        known = read_if_exists(batch.sparkSession, out_dir)
+        if known is not None:
+            known = known.select(*[F.col(k).alias(f"_known_{k}") for k in VERSION_KEY])
+            same = [F.col(k).eqNullSafe(F.col(f"_known_{k}")) for k in VERSION_KEY]
+            rows = rows.join(known, reduce(Column.__and__, same), "left_anti")
+        rows.write.mode("append").parquet(out_dir)
+
     stream = spark.readStream.schema(PEOPLE).parquet(source_dir)
-    unique = stream.withWatermark("last_update_date", late_by).dropDuplicatesWithinWatermark(list(VERSION_KEY))
-    writer = (
-        validate_people_rows(unique, as_of).writeStream.format("parquet")
-        .option("path", out_dir).option("checkpointLocation", checkpoint_dir).outputMode("append")
-    )
+    writer = stream.writeStream.foreachBatch(add_new).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()

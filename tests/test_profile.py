@@ -55,3 +55,10 @@ def test_sql_preview_and_projection(spark, small_dir):
     pivot = profile.pivot_mean(emp.withColumn("band", F.when(F.col("salary") > 50000, "hi").otherwise("lo")),
                                "department_id", "band", "salary", ["hi", "lo"])
     assert pivot.columns == ["department_id", "hi", "lo"]
+
+
+def test_a_single_value_has_no_deviation(spark):
+    from peopledq.operators.profile import profile_columns
+
+    row = profile_columns(spark.createDataFrame([(5,), (None,)], "n long")).first()
+    assert (row.mean, row.stddev, row.distinct_values) == (5.0, None, 1)
