@@ -82,12 +82,18 @@ def sketch(column: pa.Array) -> pa.Array:
         names=["n_shingles", "name", "minima"])
 
 
-def shingle_sets(column: pa.Array) -> pa.Array:
-    """Per text: the name of its set, and its sorted distinct shingles as the bytes of 64-bit numbers."""
-    sets = [s for _, data, offsets in texts.pieces(column) for s in _shingle_sets(data, offsets)]
-    names = [np.array([texts.mix(s, 101 + k).sum(dtype=np.uint64) for k in range(2)]).tobytes() for s in sets]
-    return pa.StructArray.from_arrays(
-        [pa.array(names, pa.binary()), pa.array([s.tobytes() for s in sets], pa.binary())], names=["name", "shingles"])
+def shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each ``text``: the name of its set, and its sorted distinct shingles as the bytes of 64-bit numbers.
+
+    Sets are larger than their texts, so they are handed on piece by piece.
+    """
+    for batch in batches:
+        for first_row, data, offsets in texts.pieces(batch["text"]):
+            sets = list(_shingle_sets(data, offsets))
+            names = [np.array([texts.mix(s, 101 + k).sum(dtype=np.uint64) for k in range(2)]).tobytes() for s in sets]
+            yield pa.RecordBatch.from_arrays(
+                [batch["wanted"].slice(first_row, len(sets)), pa.array(names, pa.binary()), pa.array([s.tobytes() for s in sets], pa.binary())],
+                names=["wanted", "name", "shingles"])
 
 
 def connect(sets: list[np.ndarray], percent: int) -> np.ndarray:
@@ -244,9 +250,8 @@ def near_duplicates(documents: DataFrame, *, percent: int = 75) -> DataFrame:
     needed = leaves.select("class") if large is None else leaves.select("class").union(large.select("class"))
     needed = stored(needed.distinct().join(classes, "class").select(F.col("lowest").alias("doc_id"), F.col("class").alias("wanted")), "compared")
     texts_of = joined_to_few(documents.select("doc_id", "text"), needed, "doc_id")
-    sets = texts_of.select("wanted", F.arrow_udf(shingle_sets, "name binary, shingles binary")("text").alias("s"))
-    sets = stored(
-        sets.where(F.xxhash64("s.name") == F.col("wanted")).select(F.col("wanted").alias("class"), "s.shingles"), "shingle-sets")
+    sets = texts_of.select("wanted", "text").mapInArrow(shingle_sets, "wanted long, name binary, shingles binary")
+    sets = stored(sets.where(F.xxhash64("name") == F.col("wanted")).select(F.col("wanted").alias("class"), "shingles"), "shingle-sets")
     links = _compared(leaves, sets, percent)
     if large is not None:
         links = links.unionByName(_large_nodes(large, sets, percent))
