@@ -34,6 +34,8 @@ LENGTH = 400
 GRAM = 32
 #: Bytes of stretches that are sorted at once; stretches of one key stay together.
 SORTED_BYTES = 1 << 20
+#: Strings that are held for sorting at once, besides those that begin with the same eight bytes.
+SORTED_STRINGS = 1 << 15
 
 
 def _least_in_windows(values: np.ndarray, width: int) -> np.ndarray:
@@ -86,14 +88,28 @@ def stretches(column: pa.Array) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(per_text)]).astype(np.int32)), items)
 
 
+def _sorted_directly(data: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """Positions in the order of the ``LENGTH`` bytes from there: by the first eight at once, then in parts by all."""
+    text = data.tobytes()
+    heads = np.ndarray(len(data), ">u8", text + bytes(7), strides=(1,))[at].astype(np.uint64)
+    order = np.argsort(heads, kind="stable")
+    at, heads = at[order], heads[order]
+    changes = np.append(np.flatnonzero(heads[1:] != heads[:-1]) + 1, len(at))
+    begin = 0
+    while begin < len(at):
+        end = int(changes[min(np.searchsorted(changes, begin + SORTED_STRINGS), len(changes) - 1)])
+        at[begin:end] = sorted(at[begin:end].tolist(), key=lambda i: text[i:i + LENGTH])
+        begin = end
+    return at
+
+
 def suffix_order(data: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     """The wanted positions in the order of the first ``LENGTH`` bytes of their suffixes, sorted in two stages."""
     n = len(data)
-    differs = np.append(np.flatnonzero(data[1:] != data[:-1]), n - 1)
-    at = differs[np.searchsorted(differs, np.arange(n))]
-    smaller = np.zeros(n, bool)
-    inner = at < n - 1
-    smaller[inner] = data[at[inner]] < data[at[inner] + 1]
+    # Where a run of one byte ends decides for the whole run; the last run is not smaller.
+    ends = np.append(np.flatnonzero(data[1:] != data[:-1]), n - 1)
+    rises = np.append(data[ends[:-1]] < data[ends[:-1] + 1], False)
+    smaller = np.repeat(rises, np.diff(ends, prepend=-1))
 
     # A suffix that isn't smaller needs its successors up to the next that is.
     stops = np.append(np.flatnonzero(smaller), n - 1)
@@ -103,9 +119,7 @@ def suffix_order(data: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     np.add.at(change, stops[np.searchsorted(stops, last)] + 1, -1)
     needed = wanted | (np.cumsum(change[:-1]) > 0)
 
-    text = data.tobytes().decode("latin-1")
-    direct = np.flatnonzero(needed & smaller).tolist()
-    direct = np.array(sorted(direct, key=lambda i: text[i:i + LENGTH]), np.int64)
+    direct = _sorted_directly(data, np.flatnonzero(needed & smaller))
     bounds = np.searchsorted(data[direct], np.arange(257))
 
     larger = needed & ~smaller
@@ -148,7 +162,7 @@ def repeated(data: np.ndarray, wanted: np.ndarray) -> np.ndarray:
 
 
 def sort_stretches(batches: Iterator[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    """The strings of each stretch that others repeat, as ranges ``begin`` to ``end``; rows come sorted by ``key``."""
+    """The strings of each stretch that others repeat, as ranges ``begin`` to ``end``; rows come sorted by ``key`` and ``bytes``."""
     held, size = [], 0
 
     def ranges() -> pa.RecordBatch:
@@ -164,8 +178,10 @@ def sort_stretches(batches: Iterator[pa.RecordBatch], schema: pa.Schema) -> Iter
             [pa.array([held[i][0] for i in of], pa.int64()), pa.array([held[i][1] for i in of], pa.int64()),
              pa.array((begin - start[of]).astype(np.int32)), pa.array((end - start[of]).astype(np.int32))], schema=schema)
 
-    for batch in batches:
+    for batch in (b.slice(i, 1000) for b in batches for i in range(0, len(b), 1000)):
         for row in zip(*(batch[c].to_pylist() for c in ("key", "bytes", "size", "stretch"))):
+            if held and row[:2] == held[-1][:2]:
+                continue  # a row of the table that occurs again
             if size >= SORTED_BYTES and row[0] != held[-1][0]:
                 yield ranges()
                 held, size = [], 0
@@ -175,14 +191,14 @@ def sort_stretches(batches: Iterator[pa.RecordBatch], schema: pa.Schema) -> Iter
         yield ranges()
 
 
-def slices(text: pa.Array, parts: pa.Array) -> pa.Array:
-    """The bytes of each text's stretches."""
-    out = []
-    for t, ps in zip(text, parts.to_pylist()):
-        raw = t.as_py().encode()
-        out.append([p | {"stretch": raw[p["start"]:p["start"] + p["size"] + LENGTH - 1]} for p in ps])
-    return pa.array(out, pa.list_(pa.struct([
-        ("key", pa.int64()), ("bytes", pa.int64()), ("start", pa.int32()), ("size", pa.int32()), ("stretch", pa.binary())])))
+def slices(batches: Iterator[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """The bytes of each ``text``'s stretches, a row each.  They overlap, so few texts are cut at a time."""
+    for batch in (b.slice(i, 64) for b in batches for i in range(0, len(b), 64)):
+        rows = []
+        for text, parts in zip(batch["text"], batch["parts"].to_pylist()):
+            raw = text.as_py().encode()
+            rows += ((p["key"], p["bytes"], p["size"], raw[p["start"]:p["start"] + p["size"] + LENGTH - 1]) for p in parts)
+        yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema)
 
 
 def cut(text: pa.Array, parts: pa.Array) -> pa.Array:
@@ -202,11 +218,10 @@ def cut(text: pa.Array, parts: pa.Array) -> pa.Array:
 
 def repeats(documents: DataFrame) -> DataFrame:
     """One row per document row: ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` and the hash ``kept_sha256`` of what is left."""
-    part = "struct<key: long, bytes: long, start: int, size: int"
     text = F.coalesce("text", F.lit(""))
     rows = stored(documents.select(
         "doc_id", F.octet_length(text).cast("long").alias("n_bytes"), F.sha2(text, 256).alias("sha256"),
-        F.arrow_udf(stretches, f"array<{part}, twice: boolean>>")(text).alias("parts")), "stretches")
+        F.arrow_udf(stretches, "array<struct<key: long, bytes: long, start: int, size: int, twice: boolean>>")(text).alias("parts")), "stretches")
     # Copies of a whole text count once from here on; the number names it.
     distinct = stored(
         rows.groupBy("sha256").agg(F.min("doc_id").alias("doc_id"), F.count(F.lit(1)).alias("copies"), F.first("parts").alias("parts"))
@@ -226,11 +241,12 @@ def repeats(documents: DataFrame) -> DataFrame:
         .select("text_no", "text"), "shared-texts")
     asked = pieces.join(contested, "key").select("one.text_no", F.struct("key", "bytes", "one.start", "one.size").alias("part"))
     asked = asked.groupBy("text_no").agg(F.collect_list("part").alias("parts"))
-    sliced = F.arrow_udf(slices, f"array<{part}, stretch: binary>>")("text", "parts")
+    sliced = pa.schema([("key", pa.int64()), ("bytes", pa.int64()), ("size", pa.int32()), ("stretch", pa.binary())])
     schema = pa.schema([("key", pa.int64()), ("bytes", pa.int64()), ("begin", pa.int32()), ("end", pa.int32())])
     ranges = (
-        bodies.join(asked, "text_no").select(F.inline(sliced)).select("key", "bytes", "size", "stretch").distinct()
-        .repartition("key").sortWithinPartitions("key")
+        bodies.join(asked, "text_no").select("text", "parts")
+        .mapInArrow(partial(slices, schema=sliced), "key long, bytes long, size int, stretch binary")
+        .repartition("key").sortWithinPartitions("key", "bytes")
         .mapInArrow(partial(sort_stretches, schema=schema), "key long, bytes long, begin int, end int"))
     ranges = ranges.unionByName(pieces.where("n > 1").select("key", "bytes", F.lit(0).alias("begin"), F.col("one.size").alias("end")))
 
