@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Columns whose equality makes two rows exact copies, per growing table.  De-duplicating
-# on these shuffles only the key, and gives the same rows as a whole-row distinct.
+# on these compares only the key, and gives the same rows as a whole-row distinct.
 COPY_KEYS: dict[str, tuple[str, ...]] = {
     "people": ("person_id", "effective_start_date", "effective_end_date"),
     "emails": ("email_address_id",),
@@ -38,12 +38,6 @@ def share_over(count: str, partition: Sequence[str] = ()) -> Column:
     return pct(F.col(count), F.sum(count).over(w))
 
 
-def with_total(counts: DataFrame, count: str, total_name: str = "_total") -> DataFrame:
-    """Attach the grand total of ``count`` to every row through a one-row broadcast."""
-    total = counts.agg(F.sum(count).alias(total_name))
-    return counts.crossJoin(F.broadcast(total))
-
-
 def flag_count(flag: str) -> Column:
     """Rows whose 'Y'/'N' flag is 'Y'."""
     return F.count_if(F.col(flag) == "Y")

@@ -106,3 +106,14 @@ def validate_ni_numbers(people: DataFrame) -> DataFrame:
         F.col("nino_standard").alias("national_identifier"),
         "nino_validation_status", "nino_validation_message", "suggested_nino",
     )
+
+
+def nino_fix_report(people: DataFrame) -> DataFrame:
+    """Numbers with a suggested repair, and which letters stand for digits in them."""
+    rows = with_nino_status(people.where(~is_blank("national_identifier"))).where(F.col("suggested_nino").isNotNull())
+    body = F.substring("nino_standard", 3, 6)
+    hints = [F.when(body.contains(letter), F.lit(f"{letter}/{digit}")) for letter, digit in zip("OSI", "051")]
+    return rows.select(
+        "person_id", "effective_start_date", "effective_end_date", "employee_number",
+        F.replace("nino_standard", F.lit(" "), F.lit("")).alias("original_nino"), "suggested_nino",
+        F.concat_ws(", ", *hints).alias("typo_hints"))

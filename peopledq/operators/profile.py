@@ -292,10 +292,13 @@ def character_frequencies(df: DataFrame, column: str) -> DataFrame:
         F.sum("_n").cast("long").alias("char_count"), F.count(F.lit(1)).alias("value_count"))
 
 
+def contains_term(column: str, term: str) -> Column:
+    return F.lower(F.col(column)).contains(F.lit(term.lower()))
+
+
 def search(df: DataFrame, column: str, term: str, order_by: Sequence[str], limit: int = 50) -> DataFrame:
     """First ``limit`` rows whose column contains ``term`` literally, ignoring case."""
-    hit = F.lower(F.col(column)).contains(F.lit(term.lower()))
-    return df.where(hit).orderBy(*order_by).limit(limit)
+    return df.where(contains_term(column, term)).orderBy(*order_by).limit(limit)
 
 
 def join_related(tables: Mapping[str, DataFrame], start: str,

@@ -291,3 +291,54 @@ def sample_per_group(employees: DataFrame, n: int = 5, seed: int = 42, by: str =
     order = F.xxhash64(F.lit(seed), F.col(key))
     w = Window.partitionBy(by).orderBy(order, F.col(key))
     return employees.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") <= n).drop("_rank")
+
+
+def _month(date: Column) -> Column:
+    """Months since year 0."""
+    return F.year(date) * 12 + F.month(date) - 1
+
+
+def _last_month_end(date: Column) -> Column:
+    """The month of the last month end on or before ``date``."""
+    return _month(date) - F.when(date == F.last_day(date), 0).otherwise(1)
+
+
+def monthly_headcount(assignments: DataFrame, organizations: DataFrame, as_of) -> DataFrame:
+    """People with an active primary assignment per organisation and month end, and who came and went since the last.
+
+    Each person's assignments are merged into spells of months.  Only the two ends of a
+    spell are counted, so the work doesn't grow with the length of employment.
+    """
+    last = _last_month_end(date_lit(as_of))
+    person = Window.partitionBy("organization_id", "person_id").orderBy("first", "last")
+    months = assignments.where(
+        (F.col("primary_flag") == "Y") & (F.col("assignment_status_type_id") == 1) & F.col("organization_id").isNotNull()
+        & (F.col("effective_start_date") <= date_lit(as_of))
+    ).select(
+        "organization_id", "person_id", _month(F.col("effective_start_date")).alias("first"),
+        F.least(_last_month_end(F.col("effective_end_date")), last).alias("last"),
+    ).where("first <= last")
+    before = F.max("last").over(person.rowsBetween(Window.unboundedPreceding, -1))
+    spells = (
+        months.withColumn("new", F.when(F.col("first") <= before + 1, 0).otherwise(1))
+        .withColumn("spell", F.sum("new").over(person.rowsBetween(Window.unboundedPreceding, 0)))
+        .groupBy("organization_id", "person_id", "spell").agg(F.min("first").alias("first"), F.max("last").alias("last")))
+    moves = spells.select("organization_id", F.inline(F.array(
+        F.struct(F.col("first").alias("month"), F.lit(1).alias("starts"), F.lit(0).alias("leaves")),
+        F.struct((F.col("last") + 1).alias("month"), F.lit(0).alias("starts"), F.lit(1).alias("leaves")),
+    ))).where(F.col("month") <= last)
+    moves = moves.groupBy("organization_id", "month").agg(F.sum("starts").alias("starters"), F.sum("leaves").alias("leavers"))
+    # A count holds until the organisation's next change.
+    organisation = Window.partitionBy("organization_id").orderBy("month")
+    counts = moves.select(
+        "*", F.sum(F.col("starters") - F.col("leavers")).over(organisation).alias("headcount"),
+        F.coalesce(F.lead("month").over(organisation) - 1, last).alias("until"))
+    held = counts.select(
+        "organization_id", "month", "headcount", "starters", "leavers", F.explode(F.sequence("month", "until")).alias("at"))
+    changed = F.col("at") == F.col("month")
+    names = organizations.select("organization_id", F.col("name").alias("department_name")).dropDuplicates(["organization_id"])
+    return held.where((F.col("headcount") > 0) | changed).join(names, "organization_id", "left").select(
+        F.last_day(F.make_date(F.floor(F.col("at") / 12).cast("int"), F.col("at") % 12 + 1, F.lit(1))).alias("month_end"),
+        "organization_id", "department_name", "headcount",
+        F.when(changed, F.col("starters")).otherwise(0).alias("starters"),
+        F.when(changed, F.col("leavers")).otherwise(0).alias("leavers"))

@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from peopledq.functions.dates import DEFAULT_AS_OF, run_stamp
+from peopledq.functions.dates import DEFAULT_AS_OF, current_closed, not_ended, run_stamp
 from peopledq.operators import addresses as A
 from peopledq.operators import audit, checks, contracts, metrics, profile, review, temporal, workforce as W
 from peopledq.operators.dob import age_demographics, dob_fix_report, validate_birth_dates as _dob
@@ -22,7 +22,7 @@ from peopledq.operators.emails import email_status_with_domains, validate_emails
 from peopledq.operators.jobs import JOB_COLUMNS, job_title_report as _title_report
 from peopledq.operators.jobs import validate_job_history as _jobs
 from peopledq.operators.names import clean_names, optional_name_stats as _optional
-from peopledq.operators.nino import validate_ni_numbers as _nino
+from peopledq.operators.nino import nino_fix_report as _nino_fixes, validate_ni_numbers as _nino
 from peopledq.sources.tables import Tables
 
 REVIEW_DATES = ("2024-06-30", "2024-12-31", "2025-06-30")
@@ -34,6 +34,10 @@ def _tables(spark: SparkSession, base_dir: str) -> Tables:
     return Tables(spark, base_dir)
 
 
+def _current(t: Tables, name: str, as_of) -> DataFrame:
+    return t.distinct(name, current_closed("effective_start_date", "effective_end_date", as_of))
+
+
 # ----- domain validations -----
 
 def clean_person_names(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -53,7 +57,7 @@ def validate_ni_numbers(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def validate_person_addresses(spark: SparkSession, base_dir: str) -> DataFrame:
-    return A.validate_person_addresses(_tables(spark, base_dir).distinct("person_addresses")).select(
+    return A.validate_person_addresses(_tables(spark, base_dir).distinct("person_addresses", F.col("country") == "GB")).select(
         *A.ADDRESS_COLUMNS)
 
 
@@ -117,12 +121,22 @@ def name_step_log(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> Da
     return audit.name_step_log(_tables(spark, base_dir).distinct("people"), run_stamp(as_of))
 
 
+def email_step_log(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """How many addresses fail the format, change by lower-casing and are shared by different people."""
+    return audit.email_step_log(_emails(_tables(spark, base_dir).distinct("emails")), run_stamp(as_of))
+
+
+def nino_fix_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """NI numbers that typing errors made invalid, with the repaired number."""
+    return _nino_fixes(_tables(spark, base_dir).distinct("people"))
+
+
 def log_summary(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     return audit.log_summary(name_step_log(spark, base_dir, as_of))
 
 
 def address_change_log(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    validated = A.validate_person_addresses(_tables(spark, base_dir).distinct("person_addresses"))
+    validated = A.validate_person_addresses(_tables(spark, base_dir).distinct("person_addresses", F.col("country") == "GB"))
     return audit.address_change_log(validated, run_stamp(as_of))
 
 
@@ -325,20 +339,23 @@ def ingest_hr_tables(spark: SparkSession, base_dir: str) -> DataFrame:
 # ----- point-in-time selection -----
 
 def current_people_versions(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    return temporal.effective_at(_tables(spark, base_dir).distinct("people"), as_of).select(
+    return temporal.effective_at(_current(_tables(spark, base_dir), "people", as_of), as_of).select(
         "person_id", "effective_start_date", "effective_end_date", "employee_number", "first_name", "last_name",
         "current_employee_flag")
 
 
 def active_workers(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     t = _tables(spark, base_dir)
-    return temporal.active_workers(t.distinct("people"), t.distinct("job_assignments"), as_of)
+    return temporal.active_workers(
+        t.distinct("people", current_closed("effective_start_date", "effective_end_date", as_of) & (F.col("current_employee_flag") == "Y")),
+        t.distinct("job_assignments", current_closed("effective_start_date", "effective_end_date", as_of) & (F.col("assignment_status_type_id") == 1)),
+        as_of)
 
 
 def current_addresses_for(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     t = _tables(spark, base_dir)
     ids = active_workers(spark, base_dir, as_of).select("person_id")
-    return temporal.rows_for_people(t.distinct("person_addresses"), ids, as_of, "date_from", "date_to").select(
+    return temporal.rows_for_people(t.distinct("person_addresses", current_closed("date_from", "date_to", as_of)), ids, as_of, "date_from", "date_to").select(
         "address_id", "person_id", "address_type", "address_line1", "town_or_city", "postal_code", "country",
         "date_from", "date_to")
 
@@ -346,7 +363,7 @@ def current_addresses_for(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_O
 def current_contacts_for(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     t = _tables(spark, base_dir)
     ids = active_workers(spark, base_dir, as_of).select("person_id")
-    return temporal.contacts_for(t.distinct("contacts"), ids, as_of).select(
+    return temporal.contacts_for(_current(t, "contacts", as_of), ids, as_of).select(
         "contact_id", "person_id", "contact_type", "contact_value", "primary_flag", "effective_start_date",
         "effective_end_date")
 
@@ -378,7 +395,8 @@ def worker_assignments(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF)
 
 def worker_complete_profile(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     t = _tables(spark, base_dir)
-    return W.worker_complete_profile(_workers(t, as_of), t.distinct("person_addresses"), t.distinct("contacts"),
+    return W.worker_complete_profile(_workers(t, as_of), t.distinct("person_addresses", not_ended("date_to", as_of)),
+                                     t.distinct("contacts", not_ended("effective_end_date", as_of)),
                                      t.distinct("job_assignments"), as_of)
 
 
@@ -408,9 +426,16 @@ def nationality_by_department(spark: SparkSession, base_dir: str, as_of=DEFAULT_
     return W.nationality_by_department(_workers(t, as_of), t.distinct("job_assignments"), as_of)
 
 
+def monthly_headcount(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Headcount, starters and leavers of every department at every month end."""
+    t = _tables(spark, base_dir)
+    return W.monthly_headcount(t.job_assignments, t.organizations, as_of)
+
+
 def contact_types_by_country(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     t = _tables(spark, base_dir)
-    return W.contact_types_by_country(t.distinct("person_addresses"), t.distinct("contacts"), as_of)
+    return W.contact_types_by_country(t.distinct("person_addresses", not_ended("date_to", as_of)),
+                                      t.distinct("contacts", not_ended("effective_end_date", as_of)), as_of)
 
 
 def employee_summary(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -515,7 +540,7 @@ def character_frequencies(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def search_people(spark: SparkSession, base_dir: str, term: str = "mac", limit: int = 50) -> DataFrame:
-    people = _tables(spark, base_dir).distinct("people")
+    people = _tables(spark, base_dir).distinct("people", profile.contains_term("last_name", term))
     return profile.search(people, "last_name", term, ["person_id", "effective_start_date"], limit).select(
         "person_id", "effective_start_date", "effective_end_date", "first_name", "last_name")
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 import os
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -114,8 +114,14 @@ class Tables:
     def many(self, names: Iterable[str]) -> dict[str, DataFrame]:
         return {n: self[n] for n in names}
 
-    def distinct(self, name: str) -> DataFrame:
-        """The table with exact repeats removed (compared on the columns that identify copies)."""
+    def distinct(self, name: str, where: Column | None = None) -> DataFrame:
+        """The table with exact repeats removed (compared on the columns that identify copies).
+
+        Copies are equal in every column, so ``where`` picks rows first: it reaches the
+        scan, and only what it keeps is shuffled.
+        """
+        if where is not None:
+            return distinct_rows(self[name].where(where), COPY_KEYS.get(name))
         key = f"{name}#distinct"
         if key not in self._cache:
             self._cache[key] = distinct_rows(self[name], COPY_KEYS.get(name))

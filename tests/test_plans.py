@@ -21,3 +21,11 @@ def test_plan_stays_in_the_jvm(spark, small_dir, name):
     plan = getattr(Q, name)(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
     for node in ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "CartesianProduct"):
         assert node not in plan, f"{name}: {node}"
+
+
+@pytest.mark.parametrize("name, predicate", [
+    ("search_people", "lower(last_name"), ("validate_person_addresses", "(country"), ("current_addresses_for", "(date_from")])
+def test_rows_are_filtered_before_copies_are_removed(spark, small_dir, name, predicate):
+    plan = getattr(Q, name)(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    filters = [i for i, line in enumerate(plan) if "Filter" in line and predicate in line]
+    assert filters and filters[-1] > min(i for i, line in enumerate(plan) if "Aggregate" in line)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from peopledq.operators.dob import validate_birth_dates
 from peopledq.operators.names import clean_names
-from peopledq.operators.nino import validate_ni_numbers
+from peopledq.operators.nino import nino_fix_report, validate_ni_numbers
 from peopledq.schemas import PEOPLE
 
 AS_OF = dt.date(2025, 6, 30)
@@ -89,3 +89,10 @@ def test_validators_keep_row_count(spark):
     df = people_df(spark, rows).repartition(7)
     assert clean_names(df).count() == 50
     assert validate_birth_dates(df, AS_OF).where(F.col("dob_validation_status").isNull()).count() == 0
+
+
+def test_ni_number_repairs(spark):
+    # Numbers made up for the test.
+    rows = [person(1, national_identifier="ab 12O4S6c", employee_number="7"), person(2, national_identifier="AB123456C"), person(3)]
+    out = [tuple(r)[3:] for r in nino_fix_report(people_df(spark, rows)).collect()]
+    assert out == [("7", "AB12O4S6C", "AB 120456C", "O/0, S/5")]
