@@ -13,8 +13,8 @@ similarity of 0.75 shares fewer than 11 less than once in ten million times.  Li
 then confirmed on the full shingle sets.  A leaf hands on only the links that connect
 its documents, never all its pairs.  A large node that hardly
 shrinks holds classes that are nearly equal, and further branches would only repeat it.
-It is compared in blocks that share a pivot, and what did not join the largest component
-is then compared with every block.
+It is compared in blocks that share a few pivots, and what did not join the pivot that most
+classes join is then compared with every block.
 
 Documents without words are linked with nothing.  Rows that repeat a ``doc_id`` are
 judged each by its own text.  Shingles are compared as 64-bit hashes.
@@ -44,6 +44,8 @@ LEVELS = 7
 LEAF = 512
 #: A large node that keeps this share of its parent holds classes that are nearly equal.
 KEPT = 0.8
+#: Classes that every block of such a node holds.
+PIVOTS = 8
 #: Equal minwise shingles, of ``MINIMA``, that a pair needs to be compared in full.
 ALIKE = 11
 
@@ -124,22 +126,22 @@ def connect(sets: list[np.ndarray], percent: int) -> np.ndarray:
     return _first_connected(linked)
 
 
-def _leaves_of(batches: Iterator[pa.RecordBatch], value: str) -> Iterator[tuple[list[int], list]]:
-    """The classes and values of each leaf; rows come sorted by ``leaf``, which may go on in the next batch."""
+def _leaves_of(batches: Iterator[pa.RecordBatch], value: str) -> Iterator[tuple[int, list[int], list]]:
+    """Each leaf with its classes and their values; rows come sorted by ``leaf``, which may go on in the next batch."""
     leaf, classes, values = None, [], []
     for batch in (b.slice(i, 256) for b in batches for i in range(0, len(b), 256)):
         for key, number, v in zip(batch["leaf"].to_pylist(), batch["class"].to_pylist(), batch[value].to_pylist()):
             if key != leaf:
                 if len(classes) > 1:
-                    yield classes, values
+                    yield leaf, classes, values
                 leaf, classes, values = key, [], []
             classes.append(number)
             values.append(v)
     if len(classes) > 1:
-        yield classes, values
+        yield leaf, classes, values
 
 
-def _in_batches(rows: Iterator[tuple[int, int]], names: tuple[str, str]) -> Iterator[pa.RecordBatch]:
+def _in_batches(rows: Iterator[tuple[int, ...]], names: tuple[str, ...]) -> Iterator[pa.RecordBatch]:
     while part := list(islice(rows, 10_000)):
         yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*part)], names=list(names))
 
@@ -157,7 +159,7 @@ def _first_connected(linked: np.ndarray) -> np.ndarray:
 def alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Members of each leaf that may be similar to another: groups named by a hash of their classes."""
     def rows() -> Iterator[tuple[int, int]]:
-        for classes, minima in _leaves_of(batches, "minima"):
+        for _, classes, minima in _leaves_of(batches, "minima"):
             m = np.array(minima, np.int32)
             group = _first_connected((m[:, None, :] == m[None, :, :]).sum(axis=2) >= ALIKE)
             numbers = np.array(classes, np.int64)
@@ -170,13 +172,13 @@ def alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def compare_leaves(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
-    """Links that connect the similar classes of each leaf."""
-    def rows() -> Iterator[tuple[int, int]]:
-        for classes, shingles in _leaves_of(batches, "shingles"):
+    """Links of the classes of each leaf, ``b``, to the first similar one there, ``a``."""
+    def rows() -> Iterator[tuple[int, int, int]]:
+        for leaf, classes, shingles in _leaves_of(batches, "shingles"):
             first = connect([np.frombuffer(s, np.uint64) for s in shingles], percent).tolist()
-            yield from ((classes[i], classes[j]) for i, j in enumerate(first) if i != j)
+            yield from ((leaf, classes[j], classes[i]) for i, j in enumerate(first) if i != j)
 
-    return _in_batches(rows(), ("a", "b"))
+    return _in_batches(rows(), ("leaf", "a", "b"))
 
 
 def _children(level: int) -> Column:
@@ -195,47 +197,56 @@ def _leaves(classes: DataFrame) -> tuple[DataFrame, DataFrame | None]:
         nodes = stored(
             members.groupBy("node").agg(F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("class")).alias("leaf"), F.min("parent").alias("parent"))
             .where("n > 1"), "nodes")
-        small = stored(nodes.where(F.col("n") <= LEAF).groupBy("n", "leaf").agg(F.min("node").alias("node")), "small-nodes")
-        leaves.append(joined_to_few(members, small, "node").select("leaf", "class"))
-        large = nodes.where(F.col("n") > LEAF)
-        last = F.lit(level == LEVELS - 1) | F.coalesce(F.col("n") >= KEPT * F.col("parent"), F.lit(False))
-        ended, large = large.where(last), large.where(~last)
-        if not ended.isEmpty():
-            once = ended.groupBy("n", "leaf").agg(F.min("node").alias("node"))
-            equal.append(members.join(once, "node").select("node", "class"))
-        if large.isEmpty():
+        # Nodes are named by what they hold, so equal ones become one.
+        leaves.append(joined_to_few(members, nodes.where(F.col("n") <= LEAF).select("node", "leaf"), "node").select("leaf", "class"))
+        is_large = F.col("n") > LEAF
+        is_last = F.lit(level == LEVELS - 1) | F.coalesce(F.col("n") >= KEPT * F.col("parent"), F.lit(False))
+        ended, going_on = nodes.agg(F.count_if(is_large & is_last), F.count_if(is_large & ~is_last)).first()
+        if ended:
+            equal.append(joined_to_few(members, nodes.where(is_large & is_last).select("node", "leaf"), "node").select(F.col("leaf").alias("node"), "class"))
+        if not going_on:
             break
-        members = members.drop("parent").join(large.select("node", "n"), "node").join(classes.select("class", "minima"), "class")
-    return reduce(DataFrame.unionByName, leaves).distinct(), reduce(DataFrame.unionByName, equal).distinct() if equal else None
+        large = nodes.where(is_large & ~is_last).select("node", "n")
+        members = joined_to_few(members.drop("parent"), large, "node").join(classes.select("class", "minima"), "class")
+    return reduce(DataFrame.unionByName, leaves).distinct(), stored(reduce(DataFrame.unionByName, equal).distinct(), "large-nodes") if equal else None
 
 
 def _compared(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links ``a``, ``b`` that connect the members (``leaf``, ``class``) of each leaf."""
-    together = members.join(sets, "class").select("leaf", "class", "shingles").repartition("leaf").sortWithinPartitions("leaf")
-    return together.mapInArrow(lambda batches: compare_leaves(batches, percent), "a long, b long")
+    """Links ``leaf``, ``a``, ``b`` that connect the members (``leaf``, ``class``, ``rank``) of each leaf to the first by rank."""
+    together = members.join(sets, "class").select("leaf", "rank", "class", "shingles").repartition("leaf").sortWithinPartitions("leaf", "rank", "class")
+    return together.mapInArrow(lambda batches: compare_leaves(batches, percent), "leaf long, a long, b long")
 
 
 def _large_nodes(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Links within nodes (``node``, ``class``) of any size, for classes that are nearly equal.
 
-    Every block is compared together with the node's pivot.  Classes of the largest
-    component that results need no comparison with one another; the others, few in
-    such nodes, are compared with every block.
+    Every block is compared together with the node's pivots.  Classes that join the
+    same pivot need no comparison with one another; the others, few in such nodes,
+    are compared with every block.
     """
     order = F.xxhash64("class")
-    nodes = members.groupBy("node").agg(F.ceil(F.count(F.lit(1)) / LEAF).cast("int").alias("blocks"), F.min(order).alias("pivot"))
-    members = stored(members.join(nodes, "node").select(
-        "node", "class", (order == F.col("pivot")).alias("pivot"), F.pmod(order, "blocks").cast("int").alias("own"),
-        F.sequence(F.lit(0), F.col("blocks") - 1).alias("blocks")), "large-nodes")
-    first = members.select("node", "class", F.explode(F.when(F.col("pivot"), F.col("blocks")).otherwise(F.array("own"))).alias("block"))
-    links = stored(_compared(first.select(F.xxhash64("node", "block").alias("leaf"), "class"), sets, percent), "pivot-links")
-    members = members.join(components(links).withColumnRenamed("node", "class"), "class", "left").withColumn("component", F.coalesce("component", "class"))
-    main = members.groupBy("node", "component").count().groupBy("node").agg(F.max_by("component", F.struct("count", "component")).alias("main"))
-    apart = members.join(main, "node").where("component <> main").select("node", "class", F.col("own").alias("group"), "blocks")
-    with_all = apart.select("node", "group", F.explode("blocks").alias("own"), "class")
-    all_blocks = apart.select("node", "group").distinct().join(members, "node").select("node", "group", "own", "class")
-    second = with_all.unionByName(all_blocks).distinct().select(F.xxhash64("node", "group", "own").alias("leaf"), "class")
-    return links.unionByName(_compared(second, sets, percent))
+    blocks_of = lambda size: F.ceil(F.count(F.lit(1)) / size).cast("int")
+    leaf = F.xxhash64("node", "block")
+    nodes = members.groupBy("node").agg(blocks_of(LEAF).alias("blocks"))
+    # The least of each of PIVOTS parts, so that no task orders a whole node.
+    part = F.pmod(F.xxhash64("class", F.lit(1)), F.lit(PIVOTS))
+    pivots = members.groupBy("node", part.alias("rank")).agg(F.min_by("class", order).alias("class"))
+    pivots = pivots.join(nodes, "node").select("node", "class", "rank", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"))
+    members = stored(joined_to_few(members, stored(nodes, "blocks"), "node").select("node", "class", "blocks", F.pmod(order, "blocks").cast("int").alias("block")), "blocks")
+    first = members.select("node", "class", F.lit(PIVOTS).cast("long").alias("rank"), "block").unionByName(pivots)
+    first = first.groupBy(leaf.alias("leaf"), "class").agg(F.min("rank").alias("rank"))
+    links = stored(_compared(first, sets, percent), "pivot-links")
+    joined = members.withColumn("leaf", leaf).join(links.select("leaf", F.col("b").alias("class"), "a"), ["leaf", "class"], "left")
+    joined = stored(joined.select("node", "class", "blocks", F.coalesce("a", "class").alias("pivot")), "joined")
+    main = joined.groupBy("node", "pivot").count().groupBy("node").agg(F.max_by("pivot", F.struct("count", "pivot")).alias("main"))
+    apart = joined_to_few(joined, stored(main, "main-pivots"), "node").where("pivot <> main")
+    groups = stored(apart.groupBy("node").agg(blocks_of(LEAF // 2).alias("groups"), F.first("blocks").alias("blocks")), "apart")
+    apart = joined_to_few(apart.select("node", "class"), groups, "node").select(
+        "node", F.pmod(order, "groups").cast("int").alias("group"), "class", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"))
+    others = joined_to_few(members.select("node", "class", "block"), groups.select("node", "groups"), "node").select(
+        "node", F.explode(F.sequence(F.lit(0), F.col("groups") - 1)).alias("group"), "class", "block")
+    second = apart.unionByName(others).select(F.xxhash64("node", "group", "block").alias("leaf"), "class").distinct()
+    return links.unionByName(_compared(second.withColumn("rank", F.lit(0)), sets, percent))
 
 
 def near_duplicates(documents: DataFrame, *, percent: int = 75) -> DataFrame:
@@ -252,7 +263,7 @@ def near_duplicates(documents: DataFrame, *, percent: int = 75) -> DataFrame:
     texts_of = joined_to_few(documents.select("doc_id", "text"), needed, "doc_id")
     sets = texts_of.select("wanted", "text").mapInArrow(shingle_sets, "wanted long, name binary, shingles binary")
     sets = stored(sets.where(F.xxhash64("name") == F.col("wanted")).select(F.col("wanted").alias("class"), "shingles"), "shingle-sets")
-    links = _compared(leaves, sets, percent)
+    links = _compared(leaves.withColumn("rank", F.lit(0)), sets, percent)
     if large is not None:
         links = links.unionByName(_large_nodes(large, sets, percent))
     grouped = classes.select("class", "lowest").join(components(links).withColumnRenamed("node", "class"), "class", "left").withColumn(
