@@ -195,7 +195,7 @@ def _leaves(classes: DataFrame) -> tuple[DataFrame, DataFrame | None]:
     for level in range(LEVELS):
         members = stored(members.select("class", "tree", F.col("n").alias("parent"), _children(level).alias("node")), "branches")
         nodes = stored(
-            members.groupBy("node").agg(F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("class")).alias("leaf"), F.min("parent").alias("parent"))
+            members.groupBy("node").agg(F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("class")).alias("leaf"), F.min(F.xxhash64("class")).alias("least"), F.min("parent").alias("parent"))
             .where("n > 1"), "nodes")
         # Nodes are named by what they hold, so equal ones become one.
         leaves.append(joined_to_few(members, nodes.where(F.col("n") <= LEAF).select("node", "leaf"), "node").select("leaf", "class"))
@@ -203,7 +203,8 @@ def _leaves(classes: DataFrame) -> tuple[DataFrame, DataFrame | None]:
         is_last = F.lit(level == LEVELS - 1) | F.coalesce(F.col("n") >= KEPT * F.col("parent"), F.lit(False))
         ended, going_on = nodes.agg(F.count_if(is_large & is_last), F.count_if(is_large & ~is_last)).first()
         if ended:
-            equal.append(joined_to_few(members, nodes.where(is_large & is_last).select("node", "leaf"), "node").select(F.col("leaf").alias("node"), "class"))
+            # Nodes of several trees hold nearly the same classes; those with the same least one are merged.
+            equal.append(joined_to_few(members, nodes.where(is_large & is_last).select("node", "least"), "node").select(F.col("least").alias("node"), "class"))
         if not going_on:
             break
         large = nodes.where(is_large & ~is_last).select("node", "n")

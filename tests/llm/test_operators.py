@@ -13,7 +13,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from peopledq.llm import curriculum, decontaminate, kd_shards, near_dedup, neighbours, personal_data, quality_rules, repeated_text, url_filter
+from peopledq.llm import components, curriculum, decontaminate, kd_shards, near_dedup, neighbours, personal_data, quality_rules, repeated_text, url_filter
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -79,6 +79,19 @@ def test_near_duplicates_equal_all_pairs(documents, rows, monkeypatch):
         assert found == {i: (len(sets[i]), group[i]) for i in sets}
 
 
+def test_components_equal_repeated_merging(spark, monkeypatch):
+    draw = random.Random(3)
+    edges = [(draw.randint(-150, 150), draw.randint(-150, 150)) for _ in range(140)] + [(i, i + 1) for i in range(1000, 1040)]
+    least = {n: n for e in edges for n in e}
+    for _ in least:
+        for a, b in edges:
+            least[a] = least[b] = min(least[a], least[b])
+    monkeypatch.setattr(components, "CHUNK", 1)
+    found = components.components(spark.createDataFrame(edges, "a long, b long").repartition(6)).collect()
+    assert len(found) == len({r.node for r in found})
+    assert {n: n for n in least} | {r.node: r.component for r in found} == least
+
+
 def test_benchmark_passages_in_any_number_of_blocks(spark, documents, rows, monkeypatch):
     words = rows[4][1].split()
     items = [(1, " ".join(words[10:40])), (2, "One"), (3, None), (4, "..."), (2, " ".join(words[35:50]))]
