@@ -1,12 +1,13 @@
 """Quality rules whose cutoffs carry a proven limit on falsely rejected documents.
 
 Every document is measured once.  A rule rejects a document when a measure lies
-above the rule's cutoff.  Labelled good documents decide the cutoffs: per
-stratum (language) and rule, the lowest candidate is taken for which an exact
-binomial test shows that at most ``risk`` of the good documents are rejected.
-The tests share the error ``delta`` in equal parts (Bonferroni), so with
-probability ``1 - delta`` all limits hold at once.  A stratum with too few
-labels to prove anything gets no cutoff and keeps its documents.
+above the rule's cutoff.  All rules together may reject at most ``risk`` of the good
+documents of a stratum (language), which an exact binomial test on the labelled good
+ones has to show.  Cutoffs are tightened one after another in an order that only the
+other documents decide, and the first failed test ends it, so a stratum needs one test's
+share of the error ``delta`` however many candidates there are.  Strata with too few
+labels to prove anything take the cutoffs proven on all languages together.  With
+probability ``1 - delta`` all limits hold at once.
 
 Null texts have no words.  A null language is a stratum of its own.  Labels that
 are null are left out; a document labelled more than once counts as good only if
@@ -16,6 +17,7 @@ no label says otherwise.
 from __future__ import annotations
 
 import math
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -44,6 +46,13 @@ RULES = {
 CUTOFFS = [round(0.02 * i, 2) for i in range(1, 50)]
 
 
+class Cutoffs(NamedTuple):
+    """Each rule's cutoff, 1 for none: by stratum where it has enough labels of its own, and for all others."""
+
+    own: dict[str | None, dict[str, float]]
+    pooled: dict[str, float]
+
+
 def _twice(keys: np.ndarray) -> np.ndarray:
     """Which keys are equal to an earlier one, in sorted order, and which occur more than once."""
     order = np.argsort(keys, kind="stable")
@@ -120,48 +129,76 @@ def binomial_tail(k: int, n: int, p: float) -> float:
     return min(1.0, total)
 
 
-def learn_cutoffs(counted: DataFrame, labels: DataFrame, *, stratum: str = "lang", risk: float = 0.02, delta: float = 0.05) -> DataFrame:
-    """One row per stratum with a proven cutoff: ``stratum`` and ``cutoffs``, a map from rule to cutoff.
+def tightening(caught: dict[tuple[str, int], tuple[int, int]]) -> list[tuple[str, int]]:
+    """All candidates, as a rule and a place in ``CUTOFFS``, in the order in which they are tried.
+
+    ``caught`` has, for a rule and a step of its measure, how many documents not labelled good are there, and how many
+    of them are labelled bad.  First come the cutoffs that catch many bad documents and little else, then lenient ones.
+    """
+    order = []
+    for rule in RULES:
+        n = bad = 0
+        for i in reversed(range(len(CUTOFFS))):
+            more = caught.get((rule, i + 2), (0, 0))
+            n, bad = n + more[0], bad + more[1]
+            order.append((-bad * bad / max(n, 1), -i, rule))
+    return [(rule, -i) for _, i, rule in sorted(order)]
+
+
+def proven(rejected: list[int], good: int, risk: float, error: float) -> int:
+    """How many candidates hold in turn, when the first ``k + 1`` together reject ``rejected[k]`` of the good documents."""
+    return next((k for k, r in enumerate(rejected) if binomial_tail(r, good, risk) > error), len(rejected))
+
+
+def learn_cutoffs(counted: DataFrame, labels: DataFrame, *, stratum: str = "lang", risk: float = 0.02, delta: float = 0.05) -> Cutoffs:
+    """The proven cutoffs.
 
     ``counted`` has ``doc_id``, the stratum's column and ``counts``; ``labels`` has ``doc_id`` and ``quality``.
     """
-    good = labels.where(F.col("quality").isNotNull()).groupBy("doc_id").agg(F.min("quality").alias("quality")).where("quality = 1")
-    shares = F.array(*[F.struct(F.lit(r).alias("rule"), share(r).alias("share")) for r in RULES])
     # Every share falls into the step below the first candidate that it does not exceed.
-    step = F.least(F.ceil(F.col("s.share") * 50), F.lit(len(CUTOFFS) + 1)).cast("int")
-    steps = (
-        counted.join(good.select("doc_id"), "doc_id", "left_semi")
-        .select(F.col(stratum).alias("stratum"), F.explode(shares).alias("s"))
-        .groupBy("stratum", F.col("s.rule").alias("rule"), step.alias("step")).agg(F.count(F.lit(1)).alias("n")))
-    strata = steps.select("stratum").distinct().count()
-    if not strata:
-        return steps.select("stratum", F.create_map().cast("map<string,double>").alias("cutoffs"))
-    each, limit = delta / (strata * len(RULES) * len(CUTOFFS)), risk / len(RULES)
-    tail = F.udf(lambda k, n: binomial_tail(k, n, limit), "double")
-    histogram = steps.groupBy("stratum", "rule").agg(F.sum("n").alias("good"), F.collect_list(F.struct("step", "n")).alias("steps"))
-    above = F.aggregate("steps", F.lit(0).cast("long"), lambda a, s: a + F.when(s["step"] > F.col("i"), s["n"]).otherwise(F.lit(0).cast("long")))
-    return (
-        histogram.withColumn("i", F.explode(F.array(*[F.lit(i + 1) for i in range(len(CUTOFFS))])))
-        .where(tail(above, F.col("good")) <= each)
-        .groupBy("stratum", "rule").agg((F.min("i") / 50).alias("cutoff"))
-        .groupBy("stratum").agg(F.map_from_entries(F.collect_list(F.struct("rule", "cutoff"))).alias("cutoffs")))
+    steps = F.array(*[F.least(F.ceil(share(r) * 50), F.lit(len(CUTOFFS) + 1)).cast("int") for r in RULES])
+    quality = labels.where(F.col("quality").isNotNull()).groupBy("doc_id").agg(F.min("quality").alias("quality"))
+    labelled = stored(
+        counted.join(quality, "doc_id").select(F.col(stratum).alias("stratum"), "quality", steps.alias("steps"), base_failed().alias("base_failed")), "labelled")
 
+    def histogram(rows: DataFrame) -> dict[tuple[str, int], int]:
+        found = rows.where("not base_failed").select(F.posexplode("steps").alias("rule", "step")).groupBy("rule", "step").count().collect()
+        return {(list(RULES)[r["rule"]], r["step"]): r["count"] for r in found}
 
-def judged(counted: DataFrame, cutoffs: DataFrame, *, stratum: str = "lang") -> DataFrame:
-    """Adds ``base_failed``, ``broken_rules`` and ``kept``.
+    every = histogram(counted.select(steps.alias("steps"), base_failed().alias("base_failed")))
+    good, bad = histogram(labelled.where("quality = 1")), histogram(labelled.where("quality <> 1"))
+    order = tightening({k: (n - good.get(k, 0), bad.get(k, 0)) for k, n in every.items()})
 
-    The cutoffs are broadcast: proving one takes thousands of labelled documents, so they are few.
-    """
-    names = {c: f"_{c}" for c in ("stratum", "cutoffs")}
-    cutoffs = F.broadcast(cutoffs.withColumnsRenamed(names))
-    broken = F.array_compact(F.array(*[
-        F.when(share(r) > F.coalesce(F.try_element_at("_cutoffs", F.lit(r)), F.lit(1.0)), F.lit(r)) for r in RULES]))
+    # For each rule and step, the first candidate that rejects a document there.
+    first = [[min([k for k, (r, i) in enumerate(order) if r == rule and i + 1 < step], default=len(order)) for step in range(len(CUTOFFS) + 2)] for rule in RULES]
+    rejects = F.least(*[F.element_at(F.array(*map(F.lit, f)), F.col("steps")[j] + 1) for j, f in enumerate(first)])
+    counts: dict[str | None, np.ndarray] = {}
+    for s, k, n in labelled.where("quality = 1").groupBy("stratum", rejects.alias("k")).count().collect():
+        counts.setdefault(s, np.zeros(len(order) + 1, np.int64))[k] += n
+
+    # The pool is one test more.  Only strata that can prove a cutoff share the error; their labels' number decides, not what these say.
+    able = sorted(counts, key=lambda s: -counts[s].sum())
+    while able and binomial_tail(0, int(counts[able[-1]].sum()), risk) > delta / (len(able) + 1):
+        able.pop()
+
+    def cutoffs(n: np.ndarray) -> dict[str, float]:
+        held = order[:proven(np.cumsum(n)[:-1].tolist(), int(n.sum()), risk, delta / (len(able) + 1))]
+        return {rule: min([CUTOFFS[i] for r, i in held if r == rule], default=1.0) for rule in RULES}
+
+    return Cutoffs({s: cutoffs(counts[s]) for s in able}, cutoffs(sum(counts.values(), np.zeros(len(order) + 1, np.int64))))
+
+
+def judged(counted: DataFrame, cutoffs: Cutoffs, *, stratum: str = "lang") -> DataFrame:
+    """Adds ``base_failed``, ``broken_rules`` and ``kept``."""
+    def cutoff(rule: str) -> Column:
+        own = [F.when(F.col(stratum).eqNullSafe(F.lit(s)), F.lit(c[rule])) for s, c in cutoffs.own.items()]
+        return F.coalesce(*own, F.lit(cutoffs.pooled[rule]))
+
+    broken = F.array_compact(F.array(*[F.when(share(r) > cutoff(r), F.lit(r)) for r in RULES]))
     return (
-        counted.join(cutoffs, F.col(stratum).eqNullSafe(F.col("_stratum")), "left")
-        .withColumn("base_failed", base_failed())
+        counted.withColumn("base_failed", base_failed())
         .withColumn("broken_rules", broken)
-        .withColumn("kept", ~F.col("base_failed") & (F.size("broken_rules") == 0))
-        .drop(*names.values()))
+        .withColumn("kept", ~F.col("base_failed") & (F.size("broken_rules") == 0)))
 
 
 def apply_rules(documents: DataFrame, labels: DataFrame, *, risk: float = 0.02, delta: float = 0.05) -> DataFrame:

@@ -62,6 +62,16 @@ def test_rules_keep_columns_and_unproven_strata(spark, documents):
     assert {r.doc_id for r in kept.collect()} == {4, 5, 6, 7, 8, 9, 13, 15}
 
 
+def test_few_labels_per_language_prove_cutoffs(spark):
+    # Made up for the test: plain documents, and as many full of symbols, in a large and a small language.
+    counts = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, n_upper long, n_same_as_last long, n_lines long"
+    rows = [(i, "de" if i // 2 % 10 else "fr", (100, 500, 150 * (i % 2), 0, 0, 10, 0, 5)) for i in range(600)]
+    counted = spark.createDataFrame(rows, f"doc_id long, lang string, counts struct<{counts.replace(' long', ': long')}>")
+    labels = counted.selectExpr("doc_id", "cast(1 - doc_id % 2 as int) as quality")
+    judged = quality_rules.judged(counted, quality_rules.learn_cutoffs(counted, labels))
+    assert {(r.doc_id % 2, r.kept, *r.broken_rules) for r in judged.collect()} == {(0, True), (1, False, "symbols")}
+
+
 def test_near_duplicates_equal_all_pairs(documents, rows, monkeypatch):
     sets = {}
     for i, text, *_ in rows:
