@@ -66,7 +66,7 @@ def judged_urls(spark: SparkSession, base_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, base_dir: str) -> DataFrame:
     """How many words of every document the training mix takes."""
     plan = curriculum.plan_mix(corpus_table(spark, base_dir, "documents").select("doc_id", "source", "text"))
-    return plan.select("doc_id", "size", "source_size", "target", (F.col("whole") * F.col("size") + F.col("part")).alias("taken"))
+    return plan.select("doc_id", "size", "source_size", "target", (F.col("times") * F.col("size")).alias("taken"))
 
 
 def document_shards(spark: SparkSession, base_dir: str) -> DataFrame:

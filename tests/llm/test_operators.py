@@ -131,11 +131,20 @@ def test_suffix_order_is_lexicographic():
     assert order.tolist() == sorted(range(len(data)), key=lambda i: data[i:].tobytes())
 
 
-def test_mix_meets_targets(documents):
-    plan = curriculum.plan_mix(documents).withColumn("taken", F.expr("whole * size + part"))
-    for r in plan.groupBy("source").agg(F.sum("taken").alias("taken"), F.first("target").alias("target"), F.max(F.expr("taken - 3 * size")).alias("over")).collect():
-        assert abs(r.taken - r.target) <= 1 and r.over <= 0
-    assert curriculum.mix(documents).columns == documents.columns
+def test_mix_takes_whole_documents_nearest_to_the_targets(documents, rows):
+    sources = {}
+    for r in curriculum.plan_mix(documents).collect():
+        sources.setdefault(r.source, []).append(r)
+    for plan in sources.values():
+        plan.sort(key=lambda r: (r.words_before, r["size"]))
+        target, least = plan[0].target, min(r.times for r in plan)
+        reached = [turn * plan[0].source_size + r.words_before for turn in range(4) for r in plan]
+        taken = sum(r.times * r["size"] for r in plan)
+        assert abs(taken - target) <= min(abs(n - target) for n in reached) + 1
+        assert all(r.times <= min(3, least + 1) for r in plan)
+    mixed = curriculum.mix(documents)
+    assert mixed.columns == documents.columns
+    assert {r.text for r in mixed.collect()} <= {r[1] for r in rows}
 
 
 def test_shards_are_even_and_numbered_without_gaps(spark):
