@@ -5,7 +5,9 @@ string of ``LENGTH`` bytes is keyed by the least hash among its 32-byte substrin
 Equal strings have equal keys, and neighbouring strings mostly share theirs, so a key
 stands for a short stretch of text.  A key that occurs once can hold no repeat.
 Stretches that are equal as a whole are repeats as a whole.  What remains, one copy of
-each stretch whose key has others, is sorted.
+each stretch whose key has others, is sorted.  A phrase that very many documents share
+gives one key to more stretches than a task should hold.  Their strings are compared by
+128-bit hashes instead, which spreads them over all tasks.
 
 The sort has two stages.  Only suffixes smaller than their successors are sorted
 directly.  All others follow from one scan over the buckets of first bytes, because a
@@ -26,14 +28,19 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from peopledq.llm import texts
 from peopledq.llm.tables import joined_to_few, stored
 
 LENGTH = 400
 GRAM = 32
-#: Bytes of stretches that are sorted at once; stretches of one key stay together.
+#: Bytes of stretches that are sorted at once; stretches of one key stay together, and a key with more isn't sorted.
 SORTED_BYTES = 1 << 20
+#: A string that occurs more often is looked up where its occurrences are, so that they needn't meet.
+OFTEN = 1000
+#: Other values for the bytes, for a second hash.
+_OTHER = np.argsort(texts.mix(np.arange(256, dtype=np.uint64))).astype(np.uint8)
 #: Strings that are held for sorting at once, besides those that begin with the same eight bytes.
 SORTED_STRINGS = 1 << 15
 
@@ -201,6 +208,34 @@ def slices(batches: Iterator[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa.
         yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema)
 
 
+def string_hashes(batches: Iterator[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """Two hashes of every string in each ``text``'s stretches, and its place ``at`` in its stretch."""
+    for batch in batches:
+        for text, parts in zip(batch["text"], batch["parts"].to_pylist()):
+            data = np.frombuffer(text.as_py().encode(), np.uint8)
+            size = np.array([p["size"] for p in parts])
+            at = np.concatenate([np.arange(n) for n in size])
+            start = np.repeat([p["start"] for p in parts], size) + at
+            hashes = [texts.span_hashes(d, start, start + LENGTH).view(np.int64) for d in (data, _OTHER[data])]
+            names = [np.repeat(np.array([p[c] for p in parts], np.int64), size) for c in ("key", "bytes")]
+            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip([*hashes, *names, at], schema)], schema=schema)
+
+
+def repeated_by_hash(strings: DataFrame) -> DataFrame:
+    """The ranges ``begin`` to ``end`` of each stretch (``key``, ``bytes``) whose strings occur at another place too."""
+    name, place = ["one", "other"], F.xxhash64("key", "bytes", "at")
+    # A row of the table that occurs again has the same place.
+    again = strings.groupBy(name).agg(F.count(F.lit(1)).alias("n"), F.min(place).alias("first"), F.max(place).alias("last")).where("first <> last")
+    again = stored(again.select(*name, "n"), "repeated-strings")
+    often = again.where(F.col("n") > OFTEN).select(*name, F.lit(True).alias("often"))
+    looked_up = strings.join(F.broadcast(often), name, "left")
+    hits = looked_up.where("often").select("key", "bytes", "at").unionByName(
+        looked_up.where("often is null").join(again.where(F.col("n") <= OFTEN), name).select("key", "bytes", "at")).distinct()
+    run = F.col("at") - F.row_number().over(Window.partitionBy("key", "bytes").orderBy("at"))
+    return hits.withColumn("run", run).groupBy("key", "bytes", "run").agg(
+        F.min("at").alias("begin"), (F.max("at") + 1).alias("end")).drop("run")
+
+
 def cut(text: pa.Array, parts: pa.Array) -> pa.Array:
     """What is left of each text without the bytes from ``begin`` to ``end`` of its parts, and how much went."""
     out = []
@@ -233,21 +268,32 @@ def repeats(documents: DataFrame) -> DataFrame:
     pieces = shared.groupBy("key", "bytes").agg(
         F.count(F.lit(1)).alias("n"), F.max("twice").alias("twice"), F.min(F.struct("text_no", "start", "size")).alias("one"))
     pieces = stored(pieces, "pieces")
-    contested = pieces.groupBy("key").agg(F.count(F.lit(1)).alias("kinds"), F.max("twice").alias("any_twice")).where("kinds > 1 or any_twice").select("key")
+    held = F.sum(F.col("one.size") + (LENGTH - 1))
+    contested = pieces.groupBy("key").agg(
+        F.count(F.lit(1)).alias("kinds"), F.max("twice").alias("any_twice"), (held > SORTED_BYTES).alias("crowded")).where("kinds > 1 or any_twice")
+    contested = stored(contested.select("key", "crowded"), "contested")
 
     wanted = stored(distinct.join(shared.select("text_no").distinct(), "text_no").select("doc_id", "sha256", "text_no"), "wanted")
     bodies = stored(
         joined_to_few(documents.select("doc_id", "text"), wanted, "doc_id").where(F.sha2("text", 256) == F.col("sha256"))
         .select("text_no", "text"), "shared-texts")
-    asked = pieces.join(contested, "key").select("one.text_no", F.struct("key", "bytes", "one.start", "one.size").alias("part"))
-    asked = asked.groupBy("text_no").agg(F.collect_list("part").alias("parts"))
+
+    def asked(keys: DataFrame) -> DataFrame:
+        parts = pieces.join(keys, "key").select("one.text_no", F.struct("key", "bytes", "one.start", "one.size").alias("part"))
+        return bodies.join(parts.groupBy("text_no").agg(F.collect_list("part").alias("parts")), "text_no").select("text", "parts")
+
     sliced = pa.schema([("key", pa.int64()), ("bytes", pa.int64()), ("size", pa.int32()), ("stretch", pa.binary())])
     schema = pa.schema([("key", pa.int64()), ("bytes", pa.int64()), ("begin", pa.int32()), ("end", pa.int32())])
     ranges = (
-        bodies.join(asked, "text_no").select("text", "parts")
+        asked(contested.where("not crowded"))
         .mapInArrow(partial(slices, schema=sliced), "key long, bytes long, size int, stretch binary")
         .repartition("key").sortWithinPartitions("key", "bytes")
         .mapInArrow(partial(sort_stretches, schema=schema), "key long, bytes long, begin int, end int"))
+    crowded = contested.where("crowded")
+    if not crowded.isEmpty():
+        hashed = pa.schema([("one", pa.int64()), ("other", pa.int64()), ("key", pa.int64()), ("bytes", pa.int64()), ("at", pa.int32())])
+        strings = asked(crowded).mapInArrow(partial(string_hashes, schema=hashed), "one long, other long, key long, bytes long, at int")
+        ranges = ranges.unionByName(repeated_by_hash(stored(strings, "strings")))
     ranges = ranges.unionByName(pieces.where("n > 1").select("key", "bytes", F.lit(0).alias("begin"), F.col("one.size").alias("end")))
 
     marks = shared.join(ranges, ["key", "bytes"]).groupBy("text_no").agg(F.collect_set(F.struct(

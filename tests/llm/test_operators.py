@@ -113,7 +113,23 @@ def test_benchmark_passages_in_any_number_of_blocks(spark, documents, rows, monk
         assert (found[2].n_hit, found[0].n_words, found[8].n_hit) == (1, 0, 0)
 
 
-def test_repeated_strings_equal_brute_force(documents, rows):
+@pytest.mark.parametrize("limit", [1 << 20, 2000])
+def test_repeated_strings_equal_brute_force(documents, rows, monkeypatch, limit):
+    sort_stretches = repeated_text.sort_stretches
+
+    def watched(batches, schema):
+        def passed_on():
+            held = Counter()
+            for batch in batches:
+                for key, stretch in zip(batch["key"].to_pylist(), batch["stretch"].to_pylist()):
+                    held[key] += len(stretch)
+                    assert held[key] <= limit
+                yield batch
+        yield from sort_stretches(passed_on(), schema)
+
+    monkeypatch.setattr(repeated_text, "sort_stretches", watched)
+    monkeypatch.setattr(repeated_text, "SORTED_BYTES", limit)
+    monkeypatch.setattr(repeated_text, "OFTEN", 2)
     raw = {i: (t or "").encode() for i, t, *_ in rows}
     seen = Counter(b[k:k + 400] for b in raw.values() for k in range(len(b) - 399))
     for r in repeated_text.repeats(documents).collect():
