@@ -16,8 +16,8 @@ shrinks holds classes that are nearly equal, and further branches would only rep
 It is compared in blocks that share a few pivots, and what did not join the pivot that most
 classes join is then compared with every block.
 
-Documents without words are linked with nothing.  Rows that repeat a ``doc_id`` are
-judged each by its own text.  Shingles are compared as 64-bit hashes.
+Documents without words are linked with nothing.  Rows that repeat a ``doc_id`` or have
+none are judged each by its own text.  Shingles are compared as 64-bit hashes.
 """
 
 from __future__ import annotations
@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 
 from peopledq.llm import texts
 from peopledq.llm.components import components
-from peopledq.llm.tables import joined_to_few, stored
+from peopledq.llm.tables import joined_to_few, one_each, row_key, stored
 
 SHINGLE = 5
 TREES = 6
@@ -251,32 +251,39 @@ def _large_nodes(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame
 
 
 def near_duplicates(documents: DataFrame, *, percent: int = 75) -> DataFrame:
-    """One row per document row: ``doc_id``, ``n_shingles``, and ``component_id``, the least ``doc_id`` of its near-duplicates."""
-    rows = documents.select("doc_id", F.arrow_udf(sketch, "n_shingles long, name binary, minima array<int>")("text").alias("s"))
-    rows = stored(rows.select("doc_id", "s.*", F.xxhash64("s.name").alias("class")), "sketches")
+    """One row per document row: ``doc_id``, ``n_shingles``, ``component_id``, ``row`` and ``kept``.
+
+    ``component_id`` is the least ``doc_id`` of its near-duplicates.  ``row`` is its ``row_key``; ``kept`` are the rows
+    with one key in each group of near-duplicates, of those with the least ``doc_id``.
+    """
+    rows = documents.select("doc_id", row_key().alias("row"), F.arrow_udf(sketch, "n_shingles long, name binary, minima array<int>")("text").alias("s"))
+    rows = stored(rows.select("doc_id", "row", "s.*", F.xxhash64("s.name").alias("class")), "sketches")
     # Equal sets have equal minima, so any row's will do.
-    classes = stored(rows.where("n_shingles > 0").groupBy("class").agg(F.min("doc_id").alias("lowest"), F.first("minima").alias("minima")), "classes")
+    first = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row")
+    classes = stored(rows.where("n_shingles > 0").groupBy("class").agg(F.min(first).alias("first"), F.first("minima").alias("minima")), "classes")
     leaves, large = _leaves(classes)
     leaves = leaves.join(classes.select("class", "minima"), "class").repartition("leaf").sortWithinPartitions("leaf")
     leaves = stored(leaves.select("leaf", "class", "minima").mapInArrow(alike, "leaf long, class long").distinct(), "leaves")
     needed = leaves.select("class") if large is None else leaves.select("class").union(large.select("class"))
-    needed = stored(needed.distinct().join(classes, "class").select(F.col("lowest").alias("doc_id"), F.col("class").alias("wanted")), "compared")
-    texts_of = joined_to_few(documents.select("doc_id", "text"), needed, "doc_id")
+    needed = stored(needed.distinct().join(classes, "class").select("first.row", F.col("class").alias("wanted")), "compared")
+    texts_of = joined_to_few(documents.select(row_key().alias("row"), "text"), needed, "row")
     sets = texts_of.select("wanted", "text").mapInArrow(shingle_sets, "wanted long, name binary, shingles binary")
     sets = stored(sets.where(F.xxhash64("name") == F.col("wanted")).select(F.col("wanted").alias("class"), "shingles"), "shingle-sets")
+    sets = one_each(sets, needed, "class")
     links = _compared(leaves.withColumn("rank", F.lit(0)), sets, percent)
     if large is not None:
         links = links.unionByName(_large_nodes(large, sets, percent))
-    grouped = classes.select("class", "lowest").join(components(links).withColumnRenamed("node", "class"), "class", "left").withColumn(
+    grouped = classes.select("class", "first").join(components(links).withColumnRenamed("node", "class"), "class", "left").withColumn(
         "component", F.coalesce("component", "class"))
-    least = grouped.groupBy("component").agg(F.min("lowest").alias("component_id"))
-    return rows.join(grouped.join(least, "component").select("class", "component_id"), "class", "left").select(
-        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+    least = grouped.groupBy("component").agg(F.min("first").alias("least"))
+    return rows.join(grouped.join(least, "component").select("class", "least"), "class", "left").select(
+        "doc_id", "n_shingles", F.when(F.col("least").isNull(), F.col("doc_id")).otherwise(F.col("least.doc_id")).alias("component_id"),
+        "row", F.coalesce(F.col("row") == F.col("least.row"), F.lit(True)).alias("kept"))
 
 
 def keep_first(documents: DataFrame, *, percent: int = 75) -> DataFrame:
-    """One row of ``documents`` for each group of near-duplicates, the one with the least ``doc_id``, with its columns."""
-    kept = near_duplicates(documents, percent=percent).where("doc_id = component_id").select("doc_id").distinct()
-    rows = documents.select("doc_id", F.struct("*").alias("document")).join(kept, "doc_id")
+    """One row of ``documents`` for each group of near-duplicates, one with the least ``doc_id``, with its columns."""
+    kept = near_duplicates(documents, percent=percent).where("kept").select("row").distinct()
+    rows = documents.select(row_key().alias("row"), F.struct("*").alias("document")).join(kept, "row")
     # A repeated row is a copy like any other.
-    return rows.dropDuplicates(["doc_id"]).select("document.*")
+    return rows.dropDuplicates(["row"]).select("document.*")

@@ -50,7 +50,7 @@ def document_token_counts(spark: SparkSession, base_dir: str, vocabulary: str |
 
 def near_duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """The group of near-duplicates that every document belongs to; the least id of a group is kept."""
-    return near_dedup.near_duplicates(corpus_table(spark, base_dir, "documents")).withColumn("kept", F.expr("doc_id = component_id"))
+    return near_dedup.near_duplicates(corpus_table(spark, base_dir, "documents")).drop("row")
 
 
 def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from peopledq.llm import texts
-from peopledq.llm.tables import joined_to_few, stored
+from peopledq.llm.tables import joined_to_few, one_each, row_key, stored
 
 LENGTH = 400
 GRAM = 32
@@ -255,11 +255,11 @@ def repeats(documents: DataFrame) -> DataFrame:
     """One row per document row: ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` and the hash ``kept_sha256`` of what is left."""
     text = F.coalesce("text", F.lit(""))
     rows = stored(documents.select(
-        "doc_id", F.octet_length(text).cast("long").alias("n_bytes"), F.sha2(text, 256).alias("sha256"),
+        "doc_id", row_key().alias("row"), F.octet_length(text).cast("long").alias("n_bytes"), F.sha2(text, 256).alias("sha256"),
         F.arrow_udf(stretches, "array<struct<key: long, bytes: long, start: int, size: int, twice: boolean>>")(text).alias("parts")), "stretches")
     # Copies of a whole text count once from here on; the number names it.
     distinct = stored(
-        rows.groupBy("sha256").agg(F.min("doc_id").alias("doc_id"), F.count(F.lit(1)).alias("copies"), F.first("parts").alias("parts"))
+        rows.groupBy("sha256").agg(F.min("row").alias("row"), F.count(F.lit(1)).alias("copies"), F.first("parts").alias("parts"))
         .withColumn("text_no", F.monotonically_increasing_id()), "distinct-texts")
 
     every = distinct.select("text_no", F.inline("parts"))
@@ -273,10 +273,11 @@ def repeats(documents: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("kinds"), F.max("twice").alias("any_twice"), (held > SORTED_BYTES).alias("crowded")).where("kinds > 1 or any_twice")
     contested = stored(contested.select("key", "crowded"), "contested")
 
-    wanted = stored(distinct.join(shared.select("text_no").distinct(), "text_no").select("doc_id", "sha256", "text_no"), "wanted")
+    wanted = stored(distinct.join(shared.select("text_no").distinct(), "text_no").select("row", "sha256", "text_no"), "wanted")
     bodies = stored(
-        joined_to_few(documents.select("doc_id", "text"), wanted, "doc_id").where(F.sha2("text", 256) == F.col("sha256"))
+        joined_to_few(documents.select(row_key().alias("row"), "text"), wanted, "row").where(F.sha2("text", 256) == F.col("sha256"))
         .select("text_no", "text"), "shared-texts")
+    bodies = one_each(bodies, wanted, "text_no")
 
     def asked(keys: DataFrame) -> DataFrame:
         parts = pieces.join(keys, "key").select("one.text_no", F.struct("key", "bytes", "one.start", "one.size").alias("part"))

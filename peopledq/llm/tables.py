@@ -34,6 +34,16 @@ def joined_to_few(df: DataFrame, few: DataFrame, key: str, limit: int = 1 << 20)
     return df.join(F.broadcast(few) if few.count() <= limit else few, key)
 
 
+def row_key() -> Column:
+    """Names a document row by its id and text, as ids may be missing or repeat; only equal rows share it."""
+    return F.xxhash64(F.col("doc_id"), F.col("doc_id").isNull(), F.col("text"), F.col("text").isNull())
+
+
+def one_each(found: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """One row of ``found`` for each of ``wanted``, both stored tables; equal document rows are all found."""
+    return found if found.count() <= wanted.count() else stored(found.dropDuplicates([key]), "one-each")
+
+
 def running_sums(df: DataFrame, group: str, values: dict[str, str | Column], key: list[str]) -> DataFrame:
     """Adds, for each name in ``values``, the sum over the rows of the same group before this one.
 

@@ -89,6 +89,17 @@ def test_near_duplicates_equal_all_pairs(documents, rows, monkeypatch):
         assert found == {i: (len(sets[i]), group[i]) for i in sets}
 
 
+def test_missing_and_repeated_ids_lose_no_text(spark):
+    a, b, c, d = (prose(150, 50 + i) for i in range(4))
+    near = a + " end"
+    rows = [(None, a), (None, near), (None, b), (None, b), (7, c), (7, d), (8, c + " end"), (None, "x " + d)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [r.text for r in near_dedup.keep_first(documents).collect()]
+    assert len(kept) == 4 and {b, c, d} < set(kept) and {a, near} & set(kept)
+    removed = [r.n_removed for r in repeated_text.repeats(documents).collect()]
+    assert min(removed) >= len(min(a, b, c, d, key=len))
+
+
 def test_components_equal_repeated_merging(spark, monkeypatch):
     draw = random.Random(3)
     edges = [(draw.randint(-150, 150), draw.randint(-150, 150)) for _ in range(140)] + [(i, i + 1) for i in range(1000, 1040)]
