@@ -4,9 +4,11 @@ A document is the set of its 5-word shingles.  Documents with equal sets form on
 class at once, so copies, however many, cost one row each.  The classes are then
 joined: in each of several independent trees, a node holds classes that agree on the
 minwise shingles along its path.  A node of up to ``leaf`` classes is compared
-exhaustively; a larger one branches by two further minwise shingles.  With a
-similarity of 0.75 a pair follows at least one branch of a tree all the way down with
-a chance of 8/9 at any depth, so six trees miss fewer than two pairs in a million.
+exhaustively; a larger one branches by two further minwise shingles.  A hash of its path
+chooses them, from those of its tree and level, so that branches succeed nearly
+independently.  With a similarity of 0.75 a pair then follows at least one branch of a
+tree through all levels with a chance of 0.85, and six trees miss about one pair in a
+hundred thousand.
 
 A leaf first drops what can't be similar: of 32 minwise shingles, a pair with a
 similarity of 0.75 shares fewer than 11 less than once in ten million times.  Links are
@@ -37,10 +39,11 @@ from peopledq.llm.tables import joined_to_few, one_each, row_key, stored
 
 SHINGLE = 5
 TREES = 6
-BRANCHES = 2
-#: Minwise shingles of a document; no path uses one twice within ``LEVELS``.
+#: Minwise shingles that the nodes of each level choose two of, in every tree anew.
+CHOICES = (2, 4, 4, 4, 6, 6, 6)
+LEVELS = len(CHOICES)
+#: Minwise shingles by which the members of a leaf are compared.
 MINIMA = 32
-LEVELS = 7
 LEAF = 512
 #: A large node that keeps this share of its parent holds classes that are nearly equal.
 KEPT = 0.8
@@ -50,6 +53,10 @@ PIVOTS = 8
 ALIKE = 11
 
 
+#: Odd factors that each put shingles, which are hashes already, in another order.
+_FACTORS = texts.mix(np.arange(TREES * sum(CHOICES), dtype=np.uint64), 211) | np.uint64(1)
+
+
 def _shingle_sets(data: np.ndarray, offsets: np.ndarray) -> Iterator[np.ndarray]:
     """The sorted distinct shingles of every document."""
     data = texts.LOWER[data]
@@ -64,7 +71,8 @@ def _shingle_sets(data: np.ndarray, offsets: np.ndarray) -> Iterator[np.ndarray]
 
 
 def sketch(column: pa.Array) -> pa.Array:
-    """Per text: the size of its set, 128 bits that name the set, and 32 bits of each minwise shingle."""
+    """Per text: the size of its set, 128 bits that name the set, and 32 bits of each minwise shingle, for leaves and for paths."""
+    paths = np.zeros((len(column), len(_FACTORS)), np.uint32)
     sizes, names, minima = np.zeros(len(column), np.int64), np.zeros((len(column), 2), np.uint64), np.zeros((len(column), MINIMA), np.uint64)
     for first_row, data, offsets in texts.pieces(column):
         sets = list(_shingle_sets(data, offsets))
@@ -77,11 +85,14 @@ def sketch(column: pa.Array) -> pa.Array:
                 names[first_row + filled, k] = np.add.reduceat(texts.mix(every, 101 + k), begin)
             for k in range(MINIMA):
                 minima[first_row + filled, k] = np.minimum.reduceat(texts.mix(every, k + 1), begin)
+            for k, factor in enumerate(_FACTORS):
+                paths[first_row + filled, k] = np.minimum.reduceat(every * factor, begin) >> np.uint64(32)
     full = np.arange(len(column) + 1, dtype=np.int32)
     return pa.StructArray.from_arrays(
         [pa.array(sizes), pa.FixedSizeBinaryArray.from_buffers(pa.binary(16), len(column), [None, pa.py_buffer(names.tobytes())]).cast(pa.binary()),
-         pa.ListArray.from_arrays(pa.array(full * MINIMA), pa.array((minima >> np.uint64(32)).astype(np.uint32).view(np.int32).ravel()))],
-        names=["n_shingles", "name", "minima"])
+         pa.ListArray.from_arrays(pa.array(full * MINIMA), pa.array((minima >> np.uint64(32)).astype(np.uint32).view(np.int32).ravel())),
+         pa.ListArray.from_arrays(pa.array(full * len(_FACTORS)), pa.array(paths.view(np.int32).ravel()))],
+        names=["n_shingles", "name", "minima", "paths"])
 
 
 def shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -182,15 +193,19 @@ def compare_leaves(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[
 
 
 def _children(level: int) -> Column:
-    """The nodes that a class goes to from ``node`` in ``tree``: one for each of the minwise shingles it branches by."""
-    at = lambda b: F.pmod((F.col("tree") + level * TREES) * BRANCHES + b, F.lit(MINIMA)).cast("int")
-    return F.explode(F.array(*[F.xxhash64("node", "tree", at(b), F.get("minima", at(b))) for b in range(BRANCHES)]))
+    """The nodes that a class goes to from ``node`` in ``tree``: one for each of the two minwise shingles it branches by."""
+    n = CHOICES[level]
+    pair = F.pmod(F.xxhash64("node", "tree", F.lit(level)), F.lit(n * (n - 1))).cast("int")
+    one = pair % n
+    other = (one + 1 + F.floor(pair / n).cast("int")) % n
+    at = lambda choice: F.col("tree") * sum(CHOICES) + sum(CHOICES[:level]) + choice
+    return F.explode(F.array(*[F.xxhash64("node", "tree", at(c), F.get("paths", at(c))) for c in (one, other)]))
 
 
 def _leaves(classes: DataFrame) -> tuple[DataFrame, DataFrame | None]:
     """Members of the small nodes (``leaf``, ``class``), equal nodes once, and (``node``, ``class``) of those that stay large."""
     trees = F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree")
-    members = classes.select("class", "minima", trees).withColumns({"node": F.lit(0).cast("long"), "n": F.lit(None).cast("long")})
+    members = classes.select("class", "paths", trees).withColumns({"node": F.lit(0).cast("long"), "n": F.lit(None).cast("long")})
     leaves, equal = [], []
     for level in range(LEVELS):
         members = stored(members.select("class", "tree", F.col("n").alias("parent"), _children(level).alias("node")), "branches")
@@ -208,7 +223,7 @@ def _leaves(classes: DataFrame) -> tuple[DataFrame, DataFrame | None]:
         if not going_on:
             break
         large = nodes.where(is_large & ~is_last).select("node", "n")
-        members = joined_to_few(members.drop("parent"), large, "node").join(classes.select("class", "minima"), "class")
+        members = joined_to_few(members.drop("parent"), large, "node").join(classes.select("class", "paths"), "class")
     return reduce(DataFrame.unionByName, leaves).distinct(), stored(reduce(DataFrame.unionByName, equal).distinct(), "large-nodes") if equal else None
 
 
@@ -256,11 +271,11 @@ def near_duplicates(documents: DataFrame, *, percent: int = 75) -> DataFrame:
     ``component_id`` is the least ``doc_id`` of its near-duplicates.  ``row`` is its ``row_key``; ``kept`` are the rows
     with one key in each group of near-duplicates, of those with the least ``doc_id``.
     """
-    rows = documents.select("doc_id", row_key().alias("row"), F.arrow_udf(sketch, "n_shingles long, name binary, minima array<int>")("text").alias("s"))
+    rows = documents.select("doc_id", row_key().alias("row"), F.arrow_udf(sketch, "n_shingles long, name binary, minima array<int>, paths array<int>")("text").alias("s"))
     rows = stored(rows.select("doc_id", "row", "s.*", F.xxhash64("s.name").alias("class")), "sketches")
     # Equal sets have equal minima, so any row's will do.
     first = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row")
-    classes = stored(rows.where("n_shingles > 0").groupBy("class").agg(F.min(first).alias("first"), F.first("minima").alias("minima")), "classes")
+    classes = stored(rows.where("n_shingles > 0").groupBy("class").agg(F.min(first).alias("first"), F.first("minima").alias("minima"), F.first("paths").alias("paths")), "classes")
     leaves, large = _leaves(classes)
     leaves = leaves.join(classes.select("class", "minima"), "class").repartition("leaf").sortWithinPartitions("leaf")
     leaves = stored(leaves.select("leaf", "class", "minima").mapInArrow(alike, "leaf long, class long").distinct(), "leaves")

@@ -100,6 +100,17 @@ def test_missing_and_repeated_ids_lose_no_text(spark):
     assert min(removed) >= len(min(a, b, c, d, key=len))
 
 
+def test_similar_pairs_follow_a_branch_to_the_last_level(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "LEAF", 1)
+    monkeypatch.setattr(near_dedup, "KEPT", 2)
+    draw = np.random.default_rng(5)
+    one = draw.integers(0, 1 << 30, (800, 192))
+    other = np.where(draw.random(one.shape) < 0.75, one, one + 1)
+    rows = [(2 * i + k, v[:32].tolist(), v.tolist()) for i, pair in enumerate(zip(one, other)) for k, v in enumerate(pair)]
+    _, large = near_dedup._leaves(spark.createDataFrame(rows, "class long, minima array<int>, paths array<int>"))
+    assert large.select(F.expr("class div 2")).distinct().count() == len(one)
+
+
 def test_components_equal_repeated_merging(spark, monkeypatch):
     draw = random.Random(3)
     edges = [(draw.randint(-150, 150), draw.randint(-150, 150)) for _ in range(140)] + [(i, i + 1) for i in range(1000, 1040)]
