@@ -48,15 +48,17 @@ class Space(NamedTuple):
 
 
 def term_counts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """One row of ``2 * TERMS`` counts per document.  Strings over the edge of two documents go to the first."""
+    """One row of ``2 * TERMS`` counts per document.  Strings over the edge of two documents do not count."""
     rows = len(offsets) - 1
-    row = np.repeat(np.arange(rows, dtype=np.int64), np.diff(offsets))[:max(0, len(data) - 2)]
+    row = np.repeat(np.arange(rows, dtype=np.int64), np.diff(offsets))
+    inside = row[:-2] == row[2:]
+    row = row[:-2][inside]
     out = []
     for kinds in (texts.LOWER, FOLDED):
         d = kinds[data].astype(np.uint32)
         strings = (d[:-2] << 16) | (d[1:-1] << 8) | d[2:] if len(d) > 2 else d[:0]
         bins = (strings * np.uint32(2654435761)) >> np.uint32(32 - TERMS.bit_length() + 1)
-        out.append(np.bincount(row * TERMS + bins, minlength=rows * TERMS).reshape(rows, TERMS))
+        out.append(np.bincount(row * TERMS + bins[inside], minlength=rows * TERMS).reshape(rows, TERMS))
     return np.concatenate(out, axis=1).astype(np.float32)
 
 

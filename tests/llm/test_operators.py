@@ -225,6 +225,13 @@ def test_quality_scores_on_held_out_labels(spark, data_root):
     assert held.agg(F.avg(F.expr("cast(predicted = quality as int)"))).first()[0] > 0.95
 
 
+def test_terms_stay_inside_their_document():
+    texts = [b"ab", b"", b"cdef", b"g"]
+    counts = neighbours.term_counts(np.frombuffer(b"".join(texts), np.uint8), np.cumsum([0, *map(len, texts)]))
+    assert counts.sum(axis=1).tolist() == [0, 0, 4, 0]
+    assert neighbours.term_counts(np.frombuffer(b"a", np.uint8), np.array([0, 1])).sum() == 0
+
+
 def test_scores_without_examples(spark, documents):
     space = neighbours.learn(documents, spark.createDataFrame([], "doc_id long, quality int"))
     assert {r[0] for r in documents.select(neighbours.score("text", space)).collect()} == {0.5}
