@@ -11,6 +11,7 @@ from peopledq.llm import (
     curriculum,
     decontaminate,
     kd_shards,
+    merkle,
     near_dedup,
     neighbours,
     personal_data,
@@ -90,3 +91,13 @@ def personal_data_spans(spark: SparkSession, base_dir: str) -> DataFrame:
     documents = corpus_table(spark, base_dir, "documents")
     rows = documents.select("doc_id", personal_data.found("text", personal_data.learn(documents)).alias("found"))
     return rows.select("doc_id", *[f"found.n_{k}" for k in personal_data.KINDS], F.sha2("found.base", 256).alias("base_sha256"), "found.spans")
+
+
+def document_manifest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The Merkle proof of every document, checked against the table with every seventh row tampered with."""
+    documents = corpus_table(spark, base_dir, "documents")
+    tampered = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 0
+    shown = merkle.row_hash(n_chars=F.col("n_chars") + F.when(tampered, 1).otherwise(0))
+    return merkle.manifest(documents, shown).select(
+        "doc_id", "leaf", "subroot", "root", merkle.proof_hash(F.col("proof")).alias("proof_sha256"),
+        merkle.folded(F.col("shown"), F.col("proof")).alias("folded_root")).withColumn("verified", F.col("folded_root") == F.col("root"))
