@@ -17,7 +17,9 @@ from peopledq.llm import (
     personal_data,
     quality_rules,
     repeated_text,
+    source_divergence,
     token_counts,
+    toxicity,
     url_filter,
 )
 from peopledq.llm.tables import corpus_table
@@ -101,3 +103,17 @@ def document_manifest(spark: SparkSession, base_dir: str) -> DataFrame:
     return merkle.manifest(documents, shown).select(
         "doc_id", "leaf", "subroot", "root", merkle.proof_hash(F.col("proof")).alias("proof_sha256"),
         merkle.folded(F.col("shown"), F.col("proof")).alias("folded_root")).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def source_divergence_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How far every source differs from the others of its language, and the terms that it has most above them."""
+    return source_divergence.divergence(corpus_table(spark, base_dir, "documents"))
+
+
+def document_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A toxicity score for every document, learned from four fifths of the labels; the rest is held out for testing."""
+    documents, labels = corpus_table(spark, base_dir, "documents"), corpus_table(spark, base_dir, "labels")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    network = toxicity.learn(documents, labels.where(~held_out))
+    return documents.select("doc_id", held_out.alias("held_out"), toxicity.score("text", network).alias("score")).withColumn(
+        "predicted", (F.col("score") >= 0.5).cast("int"))

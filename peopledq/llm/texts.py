@@ -21,6 +21,9 @@ BLANK = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 #: A-Z to a-z; every other byte stays.
 LOWER = np.where((np.arange(256) >= 65) & (np.arange(256) <= 90), np.arange(256) + 32, np.arange(256)).astype(np.uint8)
 
+#: Every byte but A-Z, a-z and those of non-ASCII characters.
+NO_LETTER = ~np.isin(np.arange(256), [*range(65, 91), *range(97, 123), *range(128, 256)])
+
 _BASE = 0x9E3779B97F4A7C15
 _WORD = (1 << 64) - 1
 
@@ -74,6 +77,15 @@ def words(data: np.ndarray, offsets: np.ndarray, parting: np.ndarray = BLANK) ->
     return Words(start, end, np.repeat(np.arange(len(offsets) - 1), np.diff(bounds)), bounds)
 
 
+def coded_words(data: np.ndarray, offsets: np.ndarray, parting: np.ndarray) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+    """The document of every word, its code, and the distinct lower-cased words that the codes stand for, as binary strings."""
+    found = words(data, offsets, parting)
+    ends = np.concatenate([[0], np.cumsum(found.end - found.start)]).astype(np.int32)
+    letters = np.ascontiguousarray(LOWER[data[~parting[data]]])
+    coded = pa.Array.from_buffers(pa.binary(), len(found.row), [None, pa.py_buffer(ends), pa.py_buffer(letters)]).dictionary_encode()
+    return found.row, coded.indices.to_numpy(zero_copy_only=False).astype(np.int64), coded.dictionary
+
+
 def per_row(mask: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """How many elements of each document are set (or their sum)."""
     total = np.concatenate([[0], np.cumsum(mask, dtype=np.int64)])
