@@ -52,15 +52,15 @@ def digits_of(text: str) -> str:
 
 
 def _emails(text: str) -> Iterator[Span]:
-    """What stands before each @ is read backwards, so long runs without one cost nothing."""
-    end, at = 0, text.find("@")
+    """What stands between one @ and the next is read backwards from there, so the work grows with the text only."""
+    end, last, at = 0, -1, text.find("@")
     while at >= 0:
-        start = at - _LOCAL.match(text[end:at][::-1]).end()
+        start = at - _LOCAL.match(text[max(end, last + 1):at][::-1]).end()
         domain = _DOMAIN.match(text, at + 1)
         if start < at and domain:
             end = domain.end()
             yield start, 0, end
-        at = text.find("@", max(at + 1, end))
+        last, at = at, text.find("@", max(at + 1, end))
 
 
 def pattern_spans(text: str) -> list[Span]:

@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -259,3 +260,14 @@ def test_pipeline_accepts_empty_tables(spark, data_root):
         docs = stage(spark, docs, base)
     assert docs.count() == 0 and "shard" in docs.columns
     assert corpus_pipeline.run(spark, base).count() > 0
+
+
+def test_many_at_signs_take_linear_work():
+    address = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
+    draw = random.Random(8)
+    for _ in range(3000):
+        text = "".join(draw.choices("ab.@ -", k=draw.randint(0, 24)))
+        assert [s[::2] for s in personal_data._emails(text)] == [m.span() for m in address.finditer(text)], text
+    begun = time.perf_counter()
+    assert personal_data.pattern_spans("a @ " * 250_000) == []
+    assert time.perf_counter() - begun < 5
