@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 from peopledq.functions.dates import current_closed, date_lit
 from peopledq.functions.frames import flag_count, pct, share_over
 from peopledq.functions.text import is_blank
+from peopledq.operators.graphs import covered_nodes
 from peopledq.operators.review import DOMAINS, FLAGS, any_issue
+from peopledq.sources.workspace import stored
 
 INCONSISTENCY_WORDS = r"(?i)inconsisten|mismatch|conflict"
 
@@ -159,17 +161,20 @@ def business_impact(review: DataFrame) -> DataFrame:
     )
 
 
-def department_quality(review: DataFrame, assignments: DataFrame, organizations: DataFrame, as_of) -> DataFrame:
-    """Score per department over current, primary, employee-type, latest-change assignments of reviewed people."""
+def _employees_by_unit(review: DataFrame, assignments: DataFrame, as_of) -> DataFrame:
+    """Reviewed people once per organisation of a current, primary, employee-type, latest-change assignment."""
     current = assignments.where(
         current_closed("effective_start_date", "effective_end_date", as_of)
         & (F.col("primary_flag") == "Y") & (F.col("assignment_type") == "E")
         & (F.col("effective_latest_change") == "Y") & F.col("organization_id").isNotNull()
     ).select("organization_id", "person_id")
     people = review.select("person_id", any_issue().alias("_issue"))
-    per_person = current.join(people, "person_id").groupBy("organization_id", "person_id").agg(
-        F.bool_or("_issue").alias("_issue"))
-    counts = per_person.groupBy("organization_id").agg(
+    return current.join(people, "person_id").groupBy("organization_id", "person_id").agg(F.bool_or("_issue").alias("_issue"))
+
+
+def department_quality(review: DataFrame, assignments: DataFrame, organizations: DataFrame, as_of) -> DataFrame:
+    """Score per department over the current primary assignments of reviewed people."""
+    counts = _employees_by_unit(review, assignments, as_of).groupBy("organization_id").agg(
         F.count(F.lit(1)).alias("employees"), F.count_if("_issue").alias("employees_with_issues"))
     orgs = organizations.select("organization_id", F.col("name").alias("department_name"), "parent_organization_id")
     return counts.join(orgs, "organization_id", "left").select(
@@ -178,6 +183,20 @@ def department_quality(review: DataFrame, assignments: DataFrame, organizations:
     )
 
 
+def organisation_quality(review: DataFrame, assignments: DataFrame, organizations: DataFrame, as_of) -> DataFrame:
+    """Score of every organisation over its own employees and those of all units below it, each counted once."""
+    own = stored(_employees_by_unit(review, assignments, as_of), "unit-employees")
+    covered = covered_nodes(organizations, "organization_id", "parent_organization_id")
+    # An employee of several units below one organisation meets in one row here, before anything is counted.
+    people = own.join(covered, own["organization_id"] == covered["below"]).groupBy("above", "person_id").agg(
+        F.bool_or("_issue").alias("_issue"), F.bool_or(F.col("below") == F.col("above")).alias("_own"))
+    counts = people.groupBy("above").agg(
+        F.count_if("_own").alias("own_employees"), F.count(F.lit(1)).alias("employees"), F.count_if("_issue").alias("employees_with_issues"))
+    return organizations.join(counts, organizations["organization_id"] == counts["above"]).select(
+        "organization_id", F.col("name").alias("organization_name"), "parent_organization_id", "own_employees", "employees",
+        "employees_with_issues", score("employees_with_issues", "employees").alias("quality_score"))
+
+
 HISTORY_COLUMNS = (
     "snapshot_date", "person_id", "person_types", *FLAGS, "any_issue", "validation_comments",
 )

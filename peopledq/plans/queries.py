@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from peopledq.functions.dates import DEFAULT_AS_OF, current_closed, not_ended, run_stamp
 from peopledq.operators import addresses as A
-from peopledq.operators import audit, checks, contracts, metrics, profile, review, temporal, workforce as W
+from peopledq.operators import audit, checks, contracts, duplicates, metrics, profile, review, temporal, workforce as W
 from peopledq.operators.dob import age_demographics, dob_fix_report, validate_birth_dates as _dob
 from peopledq.operators.emails import EMAIL_COLUMNS, duplicate_email_groups as _dup_groups
 from peopledq.operators.emails import email_status_with_domains, validate_emails as _emails
@@ -248,12 +248,23 @@ def department_quality(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF)
     return metrics.department_quality(dq_review(spark, base_dir, as_of), t.job_assignments, t.organizations, as_of)
 
 
+def organisation_quality(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Quality score of every organisation over itself and all units below it."""
+    t = _tables(spark, base_dir)
+    return metrics.organisation_quality(dq_review(spark, base_dir, as_of), t.job_assignments, t.organizations, as_of)
+
+
 def business_impact(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     return metrics.business_impact(dq_review(spark, base_dir, as_of))
 
 
 # ----- contracts and integrity checks -----
 
+def duplicate_people(spark: SparkSession, base_dir: str) -> DataFrame:
+    """People recorded under several person ids, grouped by shared NI numbers or equal names and birth dates."""
+    return duplicates.duplicate_people(_tables(spark, base_dir).distinct("people"))
+
+
 def validate_people_contract(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     t = _tables(spark, base_dir)
     tables = {n: t.distinct(n) for n in ("people", "person_addresses", "contacts", "job_assignments")}
