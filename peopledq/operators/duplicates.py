@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from peopledq.functions.skew import salted_join
+from peopledq.functions.skew import ROWS, salted_join
 from peopledq.operators.graphs import connected_groups
 from peopledq.operators.names import clean_names
 from peopledq.operators.nino import with_nino_status
@@ -27,9 +27,10 @@ def shared_keys(people: DataFrame) -> DataFrame:
                    F.to_json(F.array("first_name", "last_name", F.col("date_of_birth").cast("string"))))
     held = names.select("person_id", F.lit("NAME_DOB").alias("kind"), named.alias("key")).unionByName(
         ninos.select("person_id", F.lit("NINO").alias("kind"), F.col("nino_standard").alias("key")))
-    held = held.where(F.col("key").isNotNull() & F.col("person_id").isNotNull()).distinct()
-    least = held.groupBy("key").agg(F.min("person_id").alias("least"), F.max("person_id").alias("most"))
-    return salted_join(held, least.where("least < most").drop("most"), ["key"], "inner", salt_by=["person_id"])
+    held = stored(held.where(F.col("key").isNotNull() & F.col("person_id").isNotNull()).distinct(), "person-keys")
+    least = held.groupBy("key").agg(F.min("person_id").alias("least"), F.count(F.lit(1)).alias(ROWS))
+    least = stored(least.where(F.col(ROWS) > 1), "shared-keys")
+    return salted_join(held, least.drop(ROWS), ["key"], "inner", salt_by=["person_id"], key_counts=least)
 
 
 def duplicate_people(people: DataFrame) -> DataFrame:
@@ -38,10 +39,10 @@ def duplicate_people(people: DataFrame) -> DataFrame:
     ``group_id`` is the smallest person id in the group, ``matched_by`` the kinds of keys
     that the person itself shares with others.
     """
-    links = stored(shared_keys(people), "shared-keys")
+    links = stored(shared_keys(people), "person-links")
     groups = stored(connected_groups(links.select(F.col("person_id").alias("a"), F.col("least").alias("b"))), "groups")
-    sizes = groups.groupBy("group_id").agg((F.count(F.lit(1)) + 1).alias("group_size"))
+    sizes = stored(groups.groupBy("group_id").agg((F.count(F.lit(1)) + 1).alias("group_size")), "group-sizes")
     members = groups.select(F.col("node").alias("person_id"), "group_id").unionByName(sizes.select(F.col("group_id").alias("person_id"), "group_id"))
     kinds = links.groupBy("person_id").agg(F.min("kind").alias("_first"), F.max("kind").alias("_last")).select(
         "person_id", F.when(F.col("_first") == F.col("_last"), F.col("_first")).otherwise("BOTH").alias("matched_by"))
-    return salted_join(members, sizes, ["group_id"], "inner", salt_by=["person_id"]).join(kinds, "person_id").select(*DUPLICATE_COLUMNS)
+    return salted_join(members, sizes, ["group_id"], "inner", salt_by=["person_id"], key_counts=sizes.withColumnRenamed("group_size", ROWS)).join(kinds, "person_id").select(*DUPLICATE_COLUMNS)
