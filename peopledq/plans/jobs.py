@@ -11,13 +11,13 @@ from __future__ import annotations
 
 import datetime as _dt
 import os
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from peopledq.functions.dates import DEFAULT_AS_OF, run_stamp, ts_lit
+from peopledq.functions.dates import DEFAULT_AS_OF, run_stamp, to_date, ts_lit
 from peopledq.functions.text import is_blank
 from peopledq.operators import addresses as A
 from peopledq.operators import audit, review
@@ -30,8 +30,8 @@ from peopledq.operators.names import clean_names, with_name_steps, name_step_cou
 from peopledq.operators.nino import validate_ni_numbers
 from peopledq.operators.workforce import transform_employees
 from peopledq.schemas import GROWING_TABLES, NATURAL_KEYS, PERSON_COLUMNS
-from peopledq.sources import sinks
-from peopledq.sources.tables import Tables, table_columns
+from peopledq.sources import sinks, versions
+from peopledq.sources.tables import Tables
 
 NINO_STATUSES = ("INVALID", "ADMINISTRATIVE", "TEMPORARY", "VALID")
 
@@ -65,23 +65,41 @@ def ingest(spark: SparkSession, source_dir: str, out_dir: str, names: Sequence[s
     return load_counts(Tables(spark, out_dir), names)
 
 
-def snapshots(tables: Tables, run_ts: _dt.datetime) -> dict[str, DataFrame]:
-    """Working copy of each domain's input, stamped ``dq_copy`` with the run time."""
-    people = tables.distinct("people")
-    stamp = ts_lit(run_ts).alias("dq_copy")
+#: What each working copy takes besides the row's id and dates: the table, its id and dates, and the columns of the domain.
+COPIES = {
+    "names": ("people", "person_id", ("first_name", "middle_names", "last_name", "known_as", "suffix")),
+    "dob": ("people", "person_id", ("date_of_birth", "date_of_birth_raw")),
+    "nino": ("people", "person_id", ("employee_number", "national_identifier")),
+    "emails": ("emails", "email_address_id", ("person_id", "email_address", "email_type", "primary_flag")),
+    "addresses": ("person_addresses", "address_id", (
+        "person_id", "address_type", "address_line1", "address_line2", "address_line3", "town_or_city", "region_1", "postal_code", "country", "primary_flag")),
+    "job_history": ("job_assignments", "assignment_id", (
+        "person_id", "assignment_number", "primary_flag", "assignment_type", "assignment_status_type_id", "organization_id", "job_id", "position_id")),
+}
+COPY_COLUMNS = ("domain", "record_id", "start_date", "end_date", "dq_copy")
 
-    def person_copy(df: DataFrame) -> DataFrame:
-        return df.select(F.col("person_id").alias("record_id"), F.col("effective_start_date").alias("start_date"),
-                         F.col("effective_end_date").alias("end_date"), stamp, *[c for c in df.columns])
 
-    addresses = tables.distinct("person_addresses").where(F.col("country") == "GB")
-    return {
-        "names": person_copy(people),
-        "dob": person_copy(people),
-        "nino": person_copy(people.where(~is_blank("national_identifier"))),
-        "addresses": addresses.select(F.col("address_id").alias("record_id"), F.col("date_from").alias("start_date"),
-                                      F.col("date_to").alias("end_date"), stamp, *addresses.columns),
-    }
+def snapshots(tables: Tables, run_ts: _dt.datetime) -> dict[str, DataFrame]:
+    """Working copy of each domain's input, stamped ``dq_copy`` with the run time."""
+    taken = {"nino": ~is_blank("national_identifier"), "addresses": F.col("country") == "GB"}
+    copies = {}
+    for domain, (table, key, columns) in COPIES.items():
+        dates = ("date_from", "date_to") if table in ("emails", "person_addresses") else ("effective_start_date", "effective_end_date")
+        copies[domain] = tables.distinct(table, taken.get(domain)).select(
+            F.lit(domain).alias("domain"), F.col(key).alias("record_id"), F.col(dates[0]).alias("start_date"), F.col(dates[1]).alias("end_date"),
+            ts_lit(run_ts).alias("dq_copy"), *columns)
+    return copies
+
+
+def copy_inputs(tables: Tables, run_ts: _dt.datetime, out_dir: str) -> DataFrame:
+    """Replace the working copy of each domain in ``out_dir``; returns the key columns of all copies as written."""
+    out = None
+    for domain, df in snapshots(tables, run_ts).items():
+        path = os.path.join(out_dir, domain)
+        versions.publish(df, path)
+        part = versions.published(tables.spark, path).select(*COPY_COLUMNS)
+        out = part if out is None else out.unionByName(part)
+    return out
 
 
 # ----- domain validations with their step logs -----
@@ -100,17 +118,13 @@ def domain_results(tables: Tables, as_of, run_ts: _dt.datetime) -> dict[str, tup
     jobs = validate_job_history(tables.distinct("job_assignments"), tables.job_titles)
     steps = with_name_steps(people)
     return {
-        "clean_person_names": (clean_names(people), audit.step_log(steps, name_step_counts(people), run_ts)),
-        "validate_emails": (emails.select(*EMAIL_COLUMNS), audit.step_log(emails, [
-            ("validate_format", "EMAIL_ADDRESS", F.count_if(F.col("is_valid_format") == "N")),
-            ("lowercase", "EMAIL_ADDRESS", F.count_if(~F.col("_original_address").eqNullSafe(F.col("email_address")))),
-            ("flag_duplicates", "EMAIL_ADDRESS", F.count_if(F.col("is_duplicate") == "Y")),
-        ], run_ts)),
+        "clean_person_names": (clean_names(people), audit.step_log(steps, name_step_counts(people), run_ts, 1)),
+        "validate_emails": (emails.select(*EMAIL_COLUMNS), audit.email_step_log(emails, run_ts, 2)),
         "validate_birth_dates": (dob.drop("dob_validation_message"), audit.step_log(
-            dob, _status_steps("dob_validation_status", DOB_STATUSES, "DATE_OF_BIRTH"), run_ts)),
+            dob, _status_steps("dob_validation_status", DOB_STATUSES, "DATE_OF_BIRTH"), run_ts, 3)),
         "validate_ni_numbers": (nino, audit.step_log(
             nino, _status_steps("nino_validation_status", NINO_STATUSES, "NATIONAL_IDENTIFIER")
-            + [("suggest_fix", "NATIONAL_IDENTIFIER", F.count_if(F.col("suggested_nino").isNotNull()))], run_ts)),
+            + [("suggest_fix", "NATIONAL_IDENTIFIER", F.count_if(F.col("suggested_nino").isNotNull()))], run_ts, 4)),
         "validate_person_addresses": (addresses.select(*A.ADDRESS_COLUMNS), audit.step_log(addresses, [
             ("standardize_county", "REGION_1", F.count_if(~F.col("_orig_region_1").eqNullSafe(F.col("region_1")))),
             ("validate_postcode", "POSTAL_CODE",
@@ -123,14 +137,14 @@ def domain_results(tables: Tables, as_of, run_ts: _dt.datetime) -> dict[str, tup
             ("clean_spaces", "TOWN_OR_CITY",
              F.count_if(~F.col("_orig_town_or_city").eqNullSafe(F.col("town_or_city")))),
             ("flag_incomplete", "ADDRESS", F.count_if(F.col("is_complete") == "N")),
-        ], run_ts)),
+        ], run_ts, 5)),
         "validate_job_history": (jobs.select(*JOB_COLUMNS), audit.step_log(jobs, [
             ("validate_dates", "EFFECTIVE_DATES", F.count_if(F.col("has_valid_dates") == "N")),
             ("flag_incomplete", "ASSIGNMENT", F.count_if(F.col("is_complete") == "N")),
             ("flag_overlaps", "ASSIGNMENT", F.count_if(F.col("has_overlap") == "Y")),
             ("standardize_titles", "JOB_TITLE",
              F.count_if(F.col("original_title").isNotNull() & (F.col("original_title") != F.col("standard_title")))),
-        ], run_ts)),
+        ], run_ts, 6)),
     }
 
 
@@ -153,85 +167,61 @@ class StructureError(RuntimeError):
 
 def quality_run(spark: SparkSession, base_dir: str, out_dir: str, as_of=DEFAULT_AS_OF,
                 history_path: str | None = None) -> DataFrame:
-    """Run every stage in order, writing each stage's table under ``out_dir``.
+    """Run every stage in order, writing each stage's table under ``out_dir/<as_of>``.
 
-    A stage log (``out_dir/_stages``) records each finished stage; a rerun with
-    the same ``as_of`` skips finished stages and resumes after the last one.
-    The review snapshot is appended to the dated history, replacing a rerun date.
-    Returns the stage log: one row per stage with the rows its result holds.
+    A log records each finished stage once; a rerun with the same ``as_of`` skips those and
+    goes on after the last one.  What a stage adds to the step log is written before the
+    stage is recorded, and once only, so a stop between any two writes leaves no gap and no
+    repeat.  The review snapshot joins the dated history, where a rerun replaces only its date.
+    Returns one row per stage with the rows its result holds.
     """
     from peopledq.plans import queries as Q
 
-    as_of_date = as_of if isinstance(as_of, _dt.date) else _dt.date.fromisoformat(str(as_of))
-    run_ts = run_stamp(as_of)
-    tables = Tables(spark, base_dir)
-    log_path = os.path.join(out_dir, "_stages")
-    logs_path = os.path.join(out_dir, "step_log")
+    run_id, run_ts, tables = to_date(as_of).isoformat(), run_stamp(as_of), Tables(spark, base_dir)
+    stages_path, logs_path = os.path.join(out_dir, "_stages"), os.path.join(out_dir, "step_log")
     history_path = history_path or os.path.join(out_dir, "review_history")
+    log = versions.appended(spark, stages_path, run_id)
+    done = {r.stage for r in log.collect()} if log is not None else set()
 
-    def finished() -> dict[str, int]:
-        log = sinks.read_if_exists(spark, log_path)
-        if log is None:
-            return {}
-        return {r["stage"]: r["rows_written"] for r in log.where(F.col("as_of") == F.lit(as_of_date)).collect()}
-
-    done = finished()
-    results = None
+    def finish(stage: str, rows: int) -> None:
+        row = (STAGES.index(stage) + 1, stage, rows, to_date(as_of))
+        versions.append_once(spark.createDataFrame([row], STAGE_LOG_SCHEMA), stages_path, run_id, stage)
 
-    def record(order: int, stage: str, rows: int) -> None:
-        row = spark.createDataFrame([(order, stage, rows, as_of_date)], STAGE_LOG_SCHEMA)
-        sinks.write_table(row, log_path, mode="append")
-        done[stage] = rows
+    def result(stage: str) -> str:
+        return os.path.join(out_dir, run_id, stage)
 
-    def write_stage(order: int, stage: str, df: DataFrame, count: Callable[[DataFrame], int] | None = None) -> None:
-        if stage in done:
-            return
-        path = os.path.join(out_dir, stage)
-        sinks.write_table(df, path)
-        written = spark.read.parquet(path)
-        record(order, stage, count(written) if count else written.count())
+    def write(stage: str, df: DataFrame) -> None:
+        sinks.write_table(df, result(stage))
+        finish(stage, spark.read.parquet(result(stage)).count())
 
     if "check_structure" not in done:
         problems = Q.check_structure(spark, base_dir)
+        sinks.write_table(problems, result("check_structure"))
         n = problems.count()
         if n:
             raise StructureError(f"{n} required tables or columns are missing")
-        record(1, "check_structure", 0)
-
-    copies = snapshots(tables, run_ts)
-    snapshot_union = None
-    for domain, df in copies.items():
-        part = df.select(F.lit(domain).alias("domain"), "record_id", "start_date", "end_date", "dq_copy")
-        snapshot_union = part if snapshot_union is None else snapshot_union.unionByName(part)
-    write_stage(2, "people_snapshot", snapshot_union)
-
-    if any(s not in done for s in STAGES[2:8]):
-        results = domain_results(tables, as_of, run_ts)
-    for order, stage in enumerate(STAGES[2:8], start=3):
-        if stage in done:
-            continue
-        validated, steps = results[stage]
-        sinks.write_table(steps.withColumn("job", F.lit(stage)), logs_path, mode="append")
-        write_stage(order, stage, validated)
-
-    write_stage(9, "audit_current_addresses",
-                A.audit_current_addresses(tables.distinct("person_addresses"), tables.people, as_of)
-                .select(*A.AUDIT_COLUMNS))
+        finish("check_structure", 0)
+    if "people_snapshot" not in done:
+        finish("people_snapshot", copy_inputs(tables, run_ts, result("people_snapshot")).count())
+    if not done.issuperset(STAGES[2:8]):
+        for stage, (validated, steps) in domain_results(tables, as_of, run_ts).items():
+            if stage not in done:
+                versions.append_once(steps.withColumn("job", F.lit(stage)), logs_path, run_id, stage)
+                write(stage, validated)
+    if "audit_current_addresses" not in done:
+        write("audit_current_addresses", A.audit_current_addresses(tables.distinct("person_addresses"), tables.people, as_of).select(*A.AUDIT_COLUMNS))
     if "dq_review" not in done:
-        rv = review.dq_review(tables.people, tables.type_usages, tables.person_types, tables.emails,
-                              tables.person_addresses, as_of, run_ts)
-        write_stage(10, "dq_review", rv)
-    reviewed = spark.read.parquet(os.path.join(out_dir, "dq_review"))
+        write("dq_review", review.dq_review(tables.people, tables.type_usages, tables.person_types, tables.emails, tables.person_addresses, as_of, run_ts))
     if "dq_summary" not in done:
-        sinks.append_snapshot(history_rows(reviewed, as_of_date), history_path)
-        review_log = audit.step_log(reviewed, [
+        reviewed = spark.read.parquet(result("dq_review"))
+        sinks.append_snapshot(history_rows(reviewed, to_date(as_of)), history_path)
+        steps = audit.step_log(reviewed, [
             ("generate_review", "DQ_REVIEW", F.count(F.lit(1))),
             ("flag_issues", "DQ_REVIEW", F.count_if(F.col("validation_comments").isNotNull())),
-        ], run_ts)
-        sinks.write_table(review_log.withColumn("job", F.lit("dq_review")), logs_path, mode="append")
-    write_stage(11, "dq_summary", review.dq_summary(reviewed))
-    return spark.read.parquet(log_path).where(F.col("as_of") == F.lit(as_of_date)).select(
-        "stage_order", "stage", "rows_written")
+        ], run_ts, 7)
+        versions.append_once(steps.withColumn("job", F.lit("dq_review")), logs_path, run_id, "dq_review")
+        write("dq_summary", review.dq_summary(reviewed))
+    return versions.appended(spark, stages_path, run_id).select("stage_order", "stage", "rows_written")
 
 
 # ----- history, export and the work-address load -----
@@ -266,7 +256,3 @@ def load_work_addresses(spark: SparkSession, base_dir: str, target_path: str, ch
         log = audit.work_address_change_log(work.join(new_ids, "employee_id", "left_semi"), run_ts)
         sinks.write_table(log, change_log_path, mode="append")
     return appended
-
-
-def structure_found(spark: SparkSession, base_dir: str, names: Sequence[str]) -> dict:
-    return {n: table_columns(spark, base_dir, n) for n in names}

@@ -1,9 +1,9 @@
 """Every query of the library as a function of (spark, folder of tables).
 
 Each function reads the HR tables of ``base_dir`` under their declared schemas
-and returns a lazy DataFrame; nothing is collected or written.  Parameters have
-the defaults the jobs use (business date 2025-06-30).  Jobs that write tables,
-logs and history are in ``peopledq.plans.jobs``.
+and returns a lazy DataFrame.  Parameters have the defaults the jobs use (business
+date 2025-06-30).  Jobs that write tables, logs and history are in
+``peopledq.plans.jobs``, and ``peopledq.plans.runs`` runs each and returns what it wrote.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from peopledq.functions.dates import DEFAULT_AS_OF, current_closed, not_ended, run_stamp
 from peopledq.operators import addresses as A
-from peopledq.operators import audit, checks, contracts, duplicates, metrics, profile, review, temporal, workforce as W
+from peopledq.operators import audit, checks, contracts, corrections, duplicates, metrics, profile, review, temporal, workforce as W
 from peopledq.operators.dob import age_demographics, dob_fix_report, validate_birth_dates as _dob
 from peopledq.operators.emails import EMAIL_COLUMNS, duplicate_email_groups as _dup_groups
 from peopledq.operators.emails import email_status_with_domains, validate_emails as _emails
@@ -135,17 +135,29 @@ def log_summary(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> Data
     return audit.log_summary(name_step_log(spark, base_dir, as_of))
 
 
+def transformation_log(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Old and new value of every field that the cleansing jobs change."""
+    t = _tables(spark, base_dir)
+    return corrections.transformation_log(t.distinct("people"), t.distinct("emails"), t.distinct("person_addresses"), run_stamp(as_of), spark.sparkContext.sparkUser())
+
+
+def clean_people(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """One corrected record of every current employee."""
+    t = _tables(spark, base_dir)
+    return corrections.corrected_people(dq_review(spark, base_dir, as_of), t.people, t.distinct("emails"), t.distinct("person_addresses"), as_of)
+
+
 def address_change_log(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     validated = A.validate_person_addresses(_tables(spark, base_dir).distinct("person_addresses", F.col("country") == "GB"))
     return audit.address_change_log(validated, run_stamp(as_of))
 
 
 def people_snapshot(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    from peopledq.plans.jobs import snapshots
-    copies = snapshots(_tables(spark, base_dir), run_stamp(as_of))
+    """The rows that the working copy of each domain takes."""
+    from peopledq.plans.jobs import COPY_COLUMNS, snapshots
     out = None
-    for domain, df in copies.items():
-        part = df.select(F.lit(domain).alias("domain"), "record_id", "start_date", "end_date", "dq_copy")
+    for df in snapshots(_tables(spark, base_dir), run_stamp(as_of)).values():
+        part = df.select(*COPY_COLUMNS)
         out = part if out is None else out.unionByName(part)
     return out
 
