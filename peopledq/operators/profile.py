@@ -15,6 +15,8 @@ from pyspark.sql import types as T
 
 from peopledq.functions.frames import pct
 from peopledq.functions.text import is_blank
+from peopledq.operators.ranks import BEFORE, COUNT, quantiles, with_rows_before
+from peopledq.sources.workspace import stored
 
 
 def _union(parts: Sequence[DataFrame]) -> DataFrame:
@@ -80,8 +82,7 @@ def profile_columns(df: DataFrame, numeric_types: tuple = (T.LongType,)) -> Data
     The table is unpivoted once into (column, value) cells and counted per
     distinct value, so all exact distinct counts come from one shuffle.  Moments,
     extremes and the exact interpolated quartiles are then taken from the value
-    counts (weighted percentiles), whose size is the number of distinct values,
-    not rows.  For very large tables use ``approx_profile_columns``.
+    counts, whose size is the number of distinct values, not rows.  For very large tables use ``approx_profile_columns``.
     """
     fields = list(df.schema.fields)
     numeric = [isinstance(f.dataType, numeric_types) for f in fields]
@@ -98,8 +99,8 @@ def profile_columns(df: DataFrame, numeric_types: tuple = (T.LongType,)) -> Data
         (F.sum(F.col("_v") * F.col("_c")) / F.sum(F.when(F.col("_v").isNotNull(), F.col("_c")))).alias("mean"),
         F.min("_v").alias("min_value"),
         F.max("_v").alias("max_value"),
-        F.percentile("_v", [0.25, 0.5, 0.75], F.col("_c")).alias("_q"),
     )
+    quartiles = quantiles(counts.where(F.col("_v").isNotNull()).select("_i", "_v", "_c"), "_v", (0.25, 0.5, 0.75), ["_i"])
     spread = counts.join(moments.select("_i", "mean", "_n"), "_i").groupBy("_i").agg(
         F.sqrt(F.try_divide(F.sum(F.col("_c") * (F.col("_v") - F.col("mean")) ** 2), F.first("_n") - 1)).alias("stddev"))
     rows = df.agg(F.count(F.lit(1)).alias("_rows"),
@@ -109,7 +110,7 @@ def profile_columns(df: DataFrame, numeric_types: tuple = (T.LongType,)) -> Data
                  F.lit(f.dataType.simpleString()).alias("data_type"), F.col(f"_miss{i}").alias("missing"))
         for i, f in enumerate(fields)
     ])))
-    out = base.join(moments, "_i", "left").join(spread, "_i", "left")
+    out = base.join(moments, "_i", "left").join(spread, "_i", "left").join(quartiles, "_i", "left")
     is_numeric = F.col("_i").isin([i for i, n in enumerate(numeric) if n] or [-1])
 
     def num(c: Column) -> Column:
@@ -119,8 +120,8 @@ def profile_columns(df: DataFrame, numeric_types: tuple = (T.LongType,)) -> Data
         "column_name", "data_type", "total_rows", "missing",
         F.coalesce(F.col("distinct_values"), F.lit(0)).cast("long").alias("distinct_values"),
         num(F.col("mean")).alias("mean"), num(_nan_to_null(F.col("stddev"))).alias("stddev"),
-        num(F.col("min_value")).alias("min_value"), num(F.col("_q")[0]).alias("q1"),
-        num(F.col("_q")[1]).alias("median"), num(F.col("_q")[2]).alias("q3"),
+        num(F.col("min_value")).alias("min_value"), num(F.col("_q0")).alias("q1"),
+        num(F.col("_q1")).alias("median"), num(F.col("_q2")).alias("q3"),
         num(F.col("max_value")).alias("max_value"),
     )
 
@@ -151,13 +152,9 @@ def approx_profile_columns(tables: Mapping[str, DataFrame], rsd: float = 0.01, a
 # ----- correlations -----
 
 def _average_ranks(values: DataFrame, column: str) -> DataFrame:
-    """(value, average rank) from value counts: ties share the mean of their positions.
-
-    The running total is a window over distinct values (not rows), in one task.
-    """
-    counts = values.groupBy(column).agg(F.count(F.lit(1)).alias("_c"))
-    before = F.sum("_c").over(Window.orderBy(column).rowsBetween(Window.unboundedPreceding, -1))
-    return counts.select(column, (F.coalesce(before, F.lit(0)) + (F.col("_c") + 1) / 2.0).alias(f"_r_{column}"))
+    """(value, average rank) from value counts: ties share the mean of their positions."""
+    counts = with_rows_before(values.groupBy(column).agg(F.count(F.lit(1)).alias(COUNT)), column)
+    return counts.select(column, (F.col(BEFORE) + (F.col(COUNT) + 1) / 2.0).alias(f"_r_{column}"))
 
 
 def _ties(df: DataFrame, cols: Sequence[str]) -> Column:
@@ -176,8 +173,7 @@ def kendall_tau_b(pairs: DataFrame, x: str, y: str) -> DataFrame:
     of (level, prefix, x) counts and a running sum over x within a prefix group.
     Ties follow from value-count aggregates; S = 2C - untied pairs.
     """
-    ranks = pairs.select(y).distinct().withColumn(
-        "_ry", F.dense_rank().over(Window.orderBy(y)) - 1)
+    ranks = with_rows_before(pairs.select(y, F.lit(1).alias(COUNT)).distinct(), y).select(y, F.col(BEFORE).alias("_ry"))
     ranked = pairs.join(ranks, y)
     levels = ranked.agg(F.coalesce(F.ceil(F.log2(F.max("_ry") + 2)), F.lit(1)).cast("int").alias("_levels"))
     exploded = ranked.crossJoin(F.broadcast(levels)).select(
@@ -221,14 +217,65 @@ def cramers_v(pairs: DataFrame, a: str, b: str) -> DataFrame:
                       F.when((m > 0) & (F.col("_n") > 0), F.greatest(v, F.lit(0.0))).alias("coefficient"))
 
 
+def spearman_rho(pairs: DataFrame, x: str, y: str) -> DataFrame:
+    """Pearson's coefficient of the average ranks, as one row.
+
+    Equal pairs are joined to their ranks once, so a value that most rows share is no hot key.
+    """
+    cells = pairs.groupBy(x, y).agg(F.count(F.lit(1)).alias("_w"))
+    a, b, w = F.col(f"_r_{x}"), F.col(f"_r_{y}"), F.col("_w").cast("double")
+    ranked = cells.join(_average_ranks(pairs, x), x).join(_average_ranks(pairs, y), y)
+    # All ranks of a column have the same mean, so the deviations need no pass of their own.
+    middle = (F.lit(pairs.count()) + 1) / 2.0
+    da, db = a - middle, b - middle
+    return ranked.agg(F.coalesce(F.sum("_w"), F.lit(0)).alias("n"), F.try_divide(F.sum(w * da * db), F.sqrt(F.sum(w * da * da) * F.sum(w * db * db))).alias("coefficient"))
+
+
+def association_matrix(df: DataFrame, numbers: Sequence[str], categories: Sequence[str], classes: int = 10) -> DataFrame:
+    """The association of every pair of columns: Spearman's for two numbers, else Cramér's V.
+
+    Beside a category, a number is cut into equally wide classes from its smallest to its
+    largest value among the rows that have both.  All contingency tables come from one pass.
+    Numbers count to six decimals.
+    """
+    columns = [*numbers, *categories]
+    pairs = [(a, b) for i, a in enumerate(columns) for b in columns[i + 1:]]
+    df = df.select(*[F.col(c).cast("decimal(30,6)").alias(c) for c in numbers], *categories)
+    both = {p: F.col(p[0]).isNotNull() & F.col(p[1]).isNotNull() for p in pairs}
+    mixed = [(i, p) for i, p in enumerate(pairs) if p[1] in categories]
+    ends = df.agg(F.count(F.lit(1)).alias("_all"), *[f(F.when(both[p], F.col(p[0]))).alias(f"_{n}{i}") for i, p in mixed if p[0] in numbers for n, f in (("lo", F.min), ("hi", F.max))])
+
+    def place(i: int, column: str) -> Column:
+        if column in categories:
+            return F.col(column).cast("string")
+        cut = F.expr(f"least({classes - 1}, {classes} * ({column} - _lo{i}) div (_hi{i} - _lo{i}))")
+        return F.when(F.col(f"_hi{i}") > F.col(f"_lo{i}"), cut).otherwise(0).cast("string")
+
+    cells = df.crossJoin(F.broadcast(ends)).select(F.inline(F.array_compact(F.array(*[
+        F.when(both[p], F.struct(F.lit(i).alias("_pair"), place(i, p[0]).alias("_a"), place(i, p[1]).alias("_b"))) for i, p in mixed]))))
+    cells = stored(cells.groupBy("_pair", "_a", "_b").agg(F.count(F.lit(1)).cast("double").alias("_o")), "contingency-tables")
+    sides = [cells.groupBy("_pair", s).agg(F.sum("_o").alias(f"_sum{s}")) for s in ("_a", "_b")]
+    table = cells.join(sides[0], ["_pair", "_a"]).join(sides[1], ["_pair", "_b"]).groupBy("_pair").agg(
+        F.sum("_o").alias("_n"), F.sum(F.col("_o") * F.col("_o") / (F.col("_sum_a") * F.col("_sum_b"))).alias("_s"))
+    sizes = [side.groupBy("_pair").agg((F.count(F.lit(1)) - 1).alias(f"_more{i}")) for i, side in enumerate(sides)]
+    # Chi-squared over n is the sum above less 1.
+    found = table.join(sizes[0], "_pair").join(sizes[1], "_pair").select(
+        "_pair", F.col("_n").cast("long").alias("n"), F.sqrt(F.try_divide(F.greatest(F.col("_s") - 1, F.lit(0.0)), F.least("_more0", "_more1"))).alias("coefficient"))
+    for i, (a, b) in enumerate(pairs):
+        if b in numbers:
+            rows = df.where(both[a, b]).select(a, b)
+            found = found.unionByName(spearman_rho(rows, a, b).select(F.lit(i).alias("_pair"), "n", "coefficient"))
+    names = df.sparkSession.createDataFrame(
+        [(i, a, b, "spearman" if b in numbers else "cramers_v") for i, (a, b) in enumerate(pairs)], "_pair int, column_a string, column_b string, method string")
+    return names.join(found, "_pair", "left").select("column_a", "column_b", "method", F.coalesce("n", F.lit(0)).cast("long").alias("n"), "coefficient")
+
+
 def numeric_correlations(df: DataFrame, x: str, y: str) -> DataFrame:
     """Pearson, Spearman (Pearson of average ranks) and Kendall tau-b of two numeric columns."""
     pairs = df.where(F.col(x).isNotNull() & F.col(y).isNotNull()).select(
         F.col(x).cast("double").alias(x), F.col(y).cast("double").alias(y))
     pearson = pairs.agg(F.count(F.lit(1)).alias("n"), _nan_to_null(F.corr(x, y)).alias("coefficient"))
-    ranked = pairs.join(_average_ranks(pairs, x), x).join(_average_ranks(pairs, y), y)
-    spearman = ranked.agg(F.count(F.lit(1)).alias("n"), _nan_to_null(F.corr(f"_r_{x}", f"_r_{y}")).alias("coefficient"))
-    kendall = kendall_tau_b(pairs, x, y)
+    spearman, kendall = spearman_rho(pairs, x, y), kendall_tau_b(pairs, x, y)
 
     def label(d: DataFrame, method: str) -> DataFrame:
         return d.select(F.lit(x).alias("column_a"), F.lit(y).alias("column_b"), F.lit(method).alias("method"),

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from peopledq.functions.dates import date_lit, not_ended, whole_years
 from peopledq.functions.skew import salted_join
+from peopledq.operators.ranks import COUNT, quantiles
 from peopledq.operators.temporal import latest_current_version
 
 
@@ -269,10 +270,10 @@ def pivot_mean_salary(employees: DataFrame, people_versions: DataFrame, organiza
 
 def salary_column_stats(employees: DataFrame) -> DataFrame:
     s = F.col("salary").cast("double")
+    counts = employees.where(s.isNotNull()).groupBy(s.alias("_v")).agg(F.count(F.lit(1)).alias(COUNT))
     return employees.agg(
-        F.count(s).alias("value_count"), F.avg(s).alias("mean"), F.min(s).alias("min_value"),
-        F.max(s).alias("max_value"), F.percentile(s, 0.5).alias("median"),
-    )
+        F.count(s).alias("value_count"), F.avg(s).alias("mean"), F.min(s).alias("min_value"), F.max(s).alias("max_value"),
+    ).crossJoin(quantiles(counts, "_v", [0.5]).withColumnRenamed("_q0", "median"))
 
 
 def approx_salary_quantiles(employees: DataFrame, accuracy: int = 10000) -> DataFrame:

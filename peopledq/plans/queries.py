@@ -540,6 +540,11 @@ def correlations(spark: SparkSession, base_dir: str) -> DataFrame:
         profile.categorical_correlation(t.people, "sex", "marital_status"))
 
 
+def correlation_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Association of every pair of the analysed employee columns, by the measure that suits their types."""
+    return profile.association_matrix(_tables(spark, base_dir).employees, ("salary", "commission_pct"), ("job_id", "department_id"))
+
+
 def missingness_patterns(spark: SparkSession, base_dir: str) -> DataFrame:
     return profile.missingness_patterns(_tables(spark, base_dir).people, PEOPLE_FIELDS)
 

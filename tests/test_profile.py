@@ -62,3 +62,37 @@ def test_a_single_value_has_no_deviation(spark):
 
     row = profile_columns(spark.createDataFrame([(5,), (None,)], "n long")).first()
     assert (row.mean, row.stddev, row.distinct_values) == (5.0, None, 1)
+
+
+def test_ranks_and_quantiles_equal_pandas(spark):
+    import random
+
+    from pyspark.sql import functions as F
+
+    from peopledq.operators.ranks import quantiles, with_rows_before
+
+    draw = random.Random(6)
+    pdf = pd.DataFrame({"g": draw.choices(["a", "b"], [9, 1], k=3000), "v": [float(draw.choice([1, 2, draw.randint(-500, 500)])) for _ in range(3000)]})
+    pdf.loc[len(pdf)] = ["one", 4.0]
+    counts = spark.createDataFrame(pdf).groupBy("g", "v").agg(F.count(F.lit(1)).alias("_c"))
+    expected = pdf.groupby("g")["v"].rank(method="min") - 1
+    found = {(r.g, r.v): r._before for r in with_rows_before(counts, "v", ["g"]).collect()}
+    assert all(found[g, v] == before for g, v, before in zip(pdf.g, pdf.v, expected))
+    for r in quantiles(counts, "v", [0, 0.1, 0.5, 1], ["g"]).collect():
+        assert all(close(r[f"_q{i}"], pdf[pdf.g == r.g]["v"].quantile(q)) for i, q in enumerate([0, 0.1, 0.5, 1]))
+
+
+def test_association_matrix_by_hand(spark):
+    from peopledq.operators.profile import association_matrix
+
+    rows = [(0, 1, "a", "p"), (10, 2, "b", "p"), (5, 3, "b", "q"), (1, 4, "a", "q"), (None, 5, "c", None), (10, None, None, "p")]
+    found = {(r.column_a, r.column_b): (r.method, r.n, r.coefficient) for r in association_matrix(
+        spark.createDataFrame(rows, "x long, y long, c string, d string"), ["x", "y"], ["c", "d"]).collect()}
+    # x has the classes 0, 9, 5 and 1 beside c: each class lies in one category.  c and d are independent.
+    assert found["x", "y"][:2] == ("spearman", 4) and close(found["x", "y"][2], 0.2)
+    assert found["x", "c"][:2] == ("cramers_v", 4) and close(found["x", "c"][2], 1.0)
+    assert found["c", "d"][:2] == ("cramers_v", 4) and close(found["c", "d"][2], 0.0)
+    assert found["y", "c"][1] == 5 and found["x", "d"][1] == 5 and len(found) == 6
+    constant = association_matrix(spark.createDataFrame([(1, 1, "a", "b")] * 3, "x long, y long, c string, d string"), ["x", "y"], ["c", "d"])
+    assert {(r.n, r.coefficient) for r in constant.collect()} == {(3, None)}
+    assert {(r.n, r.coefficient) for r in association_matrix(constant.selectExpr("1 x", "2 y", "'a' c", "'b' d").limit(0), ["x", "y"], ["c", "d"]).collect()} == {(0, None)}
