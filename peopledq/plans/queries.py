@@ -76,6 +76,19 @@ def parse_address_lines(spark: SparkSession, base_dir: str) -> DataFrame:
         "address_id", "address_line1", "main_building_number", "sub_building_number", "street_name")
 
 
+def address_summary(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Open UK addresses with their parts, the assembled address and its validity."""
+    return A.address_summary(_tables(spark, base_dir).distinct("person_addresses", F.col("country") == "GB"), as_of)
+
+
+def address_assignment_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every address of a person beside every assignment of the same person, to check a load across tables."""
+    t = _tables(spark, base_dir)
+    addresses = t.distinct("person_addresses").select("person_id", "address_id", "address_type", "town_or_city", "region_1")
+    return addresses.join(t.distinct("job_assignments").select(
+        "person_id", "assignment_id", "effective_start_date", "effective_end_date", "assignment_number", "position_id"), "person_id")
+
+
 def town_address_stats(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     return A.town_address_stats(audit_current_addresses(spark, base_dir, as_of))
 
@@ -283,6 +296,18 @@ def validate_people_contract(spark: SparkSession, base_dir: str, as_of=DEFAULT_A
     return contracts.validate(tables, contracts.people_preset(as_of))
 
 
+def validate_core_preset(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Records and columns that break the core rules, under which every value is required."""
+    t = _tables(spark, base_dir)
+    return contracts.validate_core({n: t.distinct(n) for n in contracts.VALIDITY}, as_of)
+
+
+def contract_violation_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many rows break each rule of the people tables."""
+    t = _tables(spark, base_dir)
+    return contracts.violation_counts({n: t.distinct(n) for n in contracts.VALIDITY})
+
+
 def check_contact_values(spark: SparkSession, base_dir: str) -> DataFrame:
     return contracts.check_contact_values(_tables(spark, base_dir).distinct("contacts"))
 

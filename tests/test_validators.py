@@ -96,3 +96,19 @@ def test_ni_number_repairs(spark):
     rows = [person(1, national_identifier="ab 12O4S6c", employee_number="7"), person(2, national_identifier="AB123456C"), person(3)]
     out = [tuple(r)[3:] for r in nino_fix_report(people_df(spark, rows)).collect()]
     assert out == [("7", "AB12O4S6C", "AB 120456C", "O/0, S/5")]
+
+
+def test_address_summary_puts_clean_parts_together(spark):
+    from peopledq.operators.addresses import address_summary
+
+    rows = [(1, 7, "HOME", " 12B  High St ", None, "Bath", None, "ba1 1aa", "GB", "Y", "2020-01-01", None), (2, 7, None, "Flat 3, The Mill", None, "", None, None, "GB", "N", "2020-01-01", "2030-01-01"),
+            (3, 7, None, None, None, None, None, None, "GB", "N", "2020-01-01", None), (4, 7, "HOME", "1 Old Rd", None, "Bath", None, "BA1 1AA", "GB", "N", "2020-01-01", "2025-06-30"),
+            (5, 7, "HOME", "1 Rue", None, "Paris", None, "75001", "FR", "N", "2020-01-01", None)]
+    df = spark.createDataFrame(rows, "address_id long, person_id long, address_type string, address_line1 string, address_line2 string, town_or_city string, region_1 string, "
+                                     "postal_code string, country string, primary_flag string, date_from string, date_to string")
+    df = df.withColumns({c: F.col(c).cast("date") for c in ("date_from", "date_to")})
+    found = {r.address_id: r for r in address_summary(df, "2025-06-30").collect()}
+    assert set(found) == {1, 2, 3}
+    assert (found[1].full_address, found[1].is_valid, found[1].validation_errors) == ("12B High St, Bath BA1 1AA, GB", "Y", None)
+    assert found[2].is_valid == "N" and found[2].sub_building_number == "Flat 3" and found[2].validation_errors
+    assert found[3].full_address == "GB" and "address_line1" in found[3].validation_errors
