@@ -65,7 +65,7 @@ def table_stats(tables: Mapping[str, DataFrame]) -> DataFrame:
     for name, df in tables.items():
         cols = [F.col(f"`{c}`") for c in df.columns]
         parts.append(df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n")).agg(
-            F.lit(name).alias("table_name"), F.sum("_n").cast("long").alias("total_rows"),
+            F.lit(name).alias("table_name"), F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("total_rows"),
             F.count(F.lit(1)).alias("distinct_rows")))
     per_table = _union(parts)
     total = per_table.agg(F.lit("TOTAL").alias("table_name"), F.sum("total_rows").cast("long").alias("total_rows"),
@@ -151,6 +151,11 @@ def approx_profile_columns(tables: Mapping[str, DataFrame], rsd: float = 0.01, a
 
 # ----- correlations -----
 
+def correlation(a: str, b: str) -> Column:
+    """Pearson's coefficient of two columns; null when one of them is constant, where ``corr`` would fail."""
+    return F.try_divide(F.covar_pop(a, b), F.stddev_pop(a) * F.stddev_pop(b))
+
+
 def _average_ranks(values: DataFrame, column: str) -> DataFrame:
     """(value, average rank) from value counts: ties share the mean of their positions."""
     counts = with_rows_before(values.groupBy(column).agg(F.count(F.lit(1)).alias(COUNT)), column)
@@ -274,7 +279,7 @@ def numeric_correlations(df: DataFrame, x: str, y: str) -> DataFrame:
     """Pearson, Spearman (Pearson of average ranks) and Kendall tau-b of two numeric columns."""
     pairs = df.where(F.col(x).isNotNull() & F.col(y).isNotNull()).select(
         F.col(x).cast("double").alias(x), F.col(y).cast("double").alias(y))
-    pearson = pairs.agg(F.count(F.lit(1)).alias("n"), _nan_to_null(F.corr(x, y)).alias("coefficient"))
+    pearson = pairs.agg(F.count(F.lit(1)).alias("n"), correlation(x, y).alias("coefficient"))
     spearman, kendall = spearman_rho(pairs, x, y), kendall_tau_b(pairs, x, y)
 
     def label(d: DataFrame, method: str) -> DataFrame:
@@ -302,9 +307,9 @@ def nullity_correlation(df: DataFrame, fields: Sequence[str]) -> DataFrame:
     """Pearson correlation of null indicators for every pair of fields, from one aggregate."""
     ind = df.select(*[F.col(f).isNull().cast("double").alias(f) for f in fields])
     pairs = [(a, b) for i, a in enumerate(fields) for b in fields[i + 1:]]
-    agg = ind.agg(*[F.corr(a, b).alias(f"_c{i}") for i, (a, b) in enumerate(pairs)])
+    agg = ind.agg(*[correlation(a, b).alias(f"_c{i}") for i, (a, b) in enumerate(pairs)])
     return agg.select(F.inline(F.array(*[
-        F.struct(F.lit(a).alias("field_a"), F.lit(b).alias("field_b"), _nan_to_null(F.col(f"_c{i}")).alias("correlation"))
+        F.struct(F.lit(a).alias("field_a"), F.lit(b).alias("field_b"), F.col(f"_c{i}").alias("correlation"))
         for i, (a, b) in enumerate(pairs)
     ])))
 

@@ -244,14 +244,14 @@ def pivot_mean_salary(employees: DataFrame, people_versions: DataFrame, organiza
     """Mean salary by department and the sex of the matched person record, one column per sex code.
 
     An employee is matched to the worker version with the same first and last
-    name (ignoring case and outer spaces); when several match, the smallest
-    person_id wins.  Codes outside F, M and X are pooled as ``other`` and
-    unmatched employees or missing codes as ``unknown``, so the columns are the
-    same for any data.
+    name (ignoring case and outer spaces).  Several namesakes decide only if they
+    agree.  Codes outside F, M and X are pooled as ``other``, and unmatched or
+    ambiguous employees and missing codes as ``unknown``, so the columns are the same
+    for any data.
     """
     key = [F.lower(F.trim(F.col("first_name"))).alias("_fn"), F.lower(F.trim(F.col("last_name"))).alias("_ln")]
     persons = people_versions.where(F.col("first_name").isNotNull() & F.col("last_name").isNotNull()).groupBy(*key).agg(
-        F.min_by("sex", "person_id").alias("_sex"))
+        F.when((F.min(F.upper("sex")) == F.max(F.upper("sex"))) & F.every(F.col("sex").isNotNull()), F.min("sex")).alias("_sex"))
     emp = employees.select("department_id", "salary", *key)
     matched = emp.join(persons, ["_fn", "_ln"], "left")
     code = (F.when(F.upper("_sex").isin(*SEX_CODES), F.upper("_sex"))

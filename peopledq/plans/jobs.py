@@ -47,7 +47,7 @@ def load_counts(tables: Tables, names: Sequence[str] = GROWING_TABLES) -> DataFr
         person, key = PERSON_COLUMNS[name], NATURAL_KEYS[name]
         grouped = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
         parts.append(grouped.agg(
-            F.lit(name).alias("table_name"), F.sum("_n").cast("long").alias("rows"),
+            F.lit(name).alias("table_name"), F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("rows"),
             F.count(F.lit(1)).alias("distinct_rows"), F.count_distinct(person).alias("distinct_people"),
             F.count_distinct(key).alias("distinct_keys")))
     out = parts[0]
