@@ -83,7 +83,7 @@ def cutoff(examples: DataFrame) -> DataFrame:
 
     The window holds one row for each hundredth of a mean log ratio, few for any number of examples.
     """
-    steps = examples.groupBy(F.round("score", 2).alias("step")).agg(
+    steps = examples.groupBy((F.floor(F.col("score") * 100) / 100).alias("step")).agg(
         F.count_if(F.col("verdict") == "allow").alias("allow"), F.count_if(F.col("verdict") == "block").alias("block"))
     below, everywhere = Window.orderBy("step").rowsBetween(Window.unboundedPreceding, -1), Window.partitionBy()
     share = lambda kind: F.try_divide(F.coalesce(F.sum(kind).over(below), F.lit(0)), F.sum(kind).over(everywhere))
