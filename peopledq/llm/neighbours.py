@@ -109,7 +109,9 @@ def learn(documents: DataFrame, labels: DataFrame) -> Space:
     chosen = known.where("quality = 0").orderBy(order, "doc_id").limit(EXAMPLES).unionByName(
         known.where("quality = 1").orderBy(order, "doc_id").limit(EXAMPLES))
     examples = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select(
-        "quality", F.arrow_udf(_counted, "array<float>")(F.coalesce("text", F.lit(""))).alias("counts")).toArrow()
+        F.xxhash64("doc_id", "text").alias("order"), "quality", F.arrow_udf(_counted, "array<float>")(F.coalesce("text", F.lit(""))).alias("counts")).toArrow()
+    # Examples that are equally near take their turn in a fixed order, so reruns agree.
+    examples = examples.sort_by("order")
     if not len(examples):
         return Space(np.ones(2 * TERMS, np.float32), np.zeros((2 * TERMS, RANK), np.float32), np.zeros((0, RANK), np.float32), np.zeros(0, np.float32))
     counts = examples["counts"].combine_chunks().flatten().to_numpy().reshape(len(examples), -1)
