@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from peopledq.functions.dates import DEFAULT_AS_OF, current_closed, not_ended, run_stamp
+from peopledq.functions.dates import DEFAULT_AS_OF, current_closed, not_ended, open_at, run_stamp
 from peopledq.operators import addresses as A
 from peopledq.operators import audit, checks, contracts, corrections, duplicates, metrics, profile, review, temporal, workforce as W
 from peopledq.operators.dob import age_demographics, dob_fix_report, validate_birth_dates as _dob
@@ -68,7 +68,7 @@ def validate_job_history(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def audit_current_addresses(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     t = _tables(spark, base_dir)
-    return A.audit_current_addresses(t.distinct("person_addresses"), t.people, as_of).select(*A.AUDIT_COLUMNS)
+    return A.audit_current_addresses(t.distinct("person_addresses", open_at("date_from", "date_to", as_of)), t.people, as_of).select(*A.AUDIT_COLUMNS)
 
 
 def parse_address_lines(spark: SparkSession, base_dir: str) -> DataFrame:
