@@ -15,8 +15,10 @@ similarity of 0.75 shares fewer than 11 less than once in ten million times.  Li
 then confirmed on the full shingle sets.  A leaf hands on only the links that connect
 its documents, never all its pairs.  A large node that hardly
 shrinks holds classes that are nearly equal, and further branches would only repeat it.
-It is compared in blocks that share a few pivots, and what did not join the pivot that most
-classes join is then compared with every block.
+It is compared in blocks that share a few pivots.  Of what did not join the pivot that most
+classes join, a few classes are compared with every block.  More of them, such as pages that
+share a template but little else, meet only what they share a rare shingle with
+(``shared_prefixes``); groups that are large again are treated like the node.
 
 Documents without words are linked with nothing.  Rows that repeat a ``doc_id`` or have
 none are judged each by its own text.  Shingles are compared as 64-bit hashes.
@@ -35,6 +37,7 @@ from pyspark.sql import functions as F
 
 from peopledq.llm import texts
 from peopledq.llm.components import components
+from peopledq.llm.shared_prefixes import common_members, keyed_by_front
 from peopledq.llm.tables import joined_to_few, one_each, row_key, stored
 
 SHINGLE = 5
@@ -45,10 +48,14 @@ LEVELS = len(CHOICES)
 #: Minwise shingles by which the members of a leaf are compared.
 MINIMA = 32
 LEAF = 512
-#: A large node that keeps this share of its parent holds classes that are nearly equal.
-KEPT = 0.8
+#: A large node that keeps this share of its parent holds classes with much in common, which branches part slowly.
+KEPT = 0.5
 #: Classes that every block of such a node holds.
 PIVOTS = 8
+#: Classes of such a node that tell which shingles are common there.
+SAMPLE = 64
+#: How often groups within such nodes are grouped anew.
+REGROUPED = 3
 #: Equal minwise shingles, of ``MINIMA``, that a pair needs to be compared in full.
 ALIKE = 11
 
@@ -233,38 +240,75 @@ def _compared(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return together.mapInArrow(lambda batches: compare_leaves(batches, percent), "leaf long, a long, b long")
 
 
-def _large_nodes(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links within nodes (``node``, ``class``) of any size, for classes that are nearly equal.
+def _maybe_similar(leaves: DataFrame, classes: DataFrame) -> DataFrame:
+    """The members of each leaf (``leaf``, ``class``) in groups that may be similar, stored."""
+    leaves = leaves.join(classes.select("class", "minima"), "class").repartition("leaf").sortWithinPartitions("leaf")
+    return stored(leaves.select("leaf", "class", "minima").mapInArrow(alike, "leaf long, class long").distinct(), "leaves")
+
+
+def _drawn(members: DataFrame, n: int) -> DataFrame:
+    """Up to ``n`` classes of each node: the first of each of ``n`` parts, so that no task orders a whole node."""
+    part = F.pmod(F.xxhash64("class", F.lit(1)), F.lit(n))
+    return members.groupBy("node", part.alias("rank")).agg(F.min_by("class", F.xxhash64("class")).alias("class"))
+
+
+def _large_nodes(members: DataFrame, classes: DataFrame, sets: DataFrame, percent: int, regrouped: int = 0) -> DataFrame:
+    """Links within nodes (``node``, ``class``) of any size.
 
     Every block is compared together with the node's pivots.  Classes that join the
-    same pivot need no comparison with one another; the others, few in such nodes,
-    are compared with every block.
+    same pivot need no comparison with one another.  Where few others are left, they are
+    compared with every block, else with the classes that they share a rare shingle with.
     """
     order = F.xxhash64("class")
     blocks_of = lambda size: F.ceil(F.count(F.lit(1)) / size).cast("int")
     leaf = F.xxhash64("node", "block")
     nodes = members.groupBy("node").agg(blocks_of(LEAF).alias("blocks"))
-    # The least of each of PIVOTS parts, so that no task orders a whole node.
-    part = F.pmod(F.xxhash64("class", F.lit(1)), F.lit(PIVOTS))
-    pivots = members.groupBy("node", part.alias("rank")).agg(F.min_by("class", order).alias("class"))
-    pivots = pivots.join(nodes, "node").select("node", "class", "rank", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"))
+    every_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block")
+    pivots = _drawn(members, PIVOTS).join(nodes, "node").select("node", "class", "rank", every_block)
     members = stored(joined_to_few(members, stored(nodes, "blocks"), "node").select("node", "class", "blocks", F.pmod(order, "blocks").cast("int").alias("block")), "blocks")
     first = members.select("node", "class", F.lit(PIVOTS).cast("long").alias("rank"), "block").unionByName(pivots)
     first = first.groupBy(leaf.alias("leaf"), "class").agg(F.min("rank").alias("rank"))
     links = stored(_compared(first, sets, percent), "pivot-links")
     joined = members.withColumn("leaf", leaf).join(links.select("leaf", F.col("b").alias("class"), "a"), ["leaf", "class"], "left")
-    joined = stored(joined.select("node", "class", "blocks", F.coalesce("a", "class").alias("pivot")), "joined")
+    joined = stored(joined.select("node", "class", "blocks", "block", F.coalesce("a", "class").alias("pivot")), "joined")
     main = joined.groupBy("node", "pivot").count().groupBy("node").agg(F.max_by("pivot", F.struct("count", "pivot")).alias("main"))
-    apart = joined_to_few(joined, stored(main, "main-pivots"), "node").where("pivot <> main")
-    groups = stored(apart.groupBy("node").agg(blocks_of(LEAF // 2).alias("groups"), F.first("blocks").alias("blocks")), "apart")
-    apart = joined_to_few(apart.select("node", "class"), groups, "node").select(
-        "node", F.pmod(order, "groups").cast("int").alias("group"), "class", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"))
+    joined = joined_to_few(joined, stored(main, "main-pivots"), "node").withColumn("apart", F.col("pivot") != F.col("main"))
+    groups = stored(joined.where("apart").groupBy("node").agg(blocks_of(LEAF // 2).alias("groups"), F.first("blocks").alias("blocks")), "apart")
+    is_crowded = (F.col("groups") > 1) & F.lit(regrouped < REGROUPED)
+    if not groups.where(is_crowded).isEmpty():
+        crowded = joined_to_few(joined.drop("blocks"), groups.where(is_crowded), "node")
+        links = links.unionByName(_by_rare_shingles(crowded, classes, sets, percent, regrouped))
+    groups = groups.where(~is_crowded)
+    apart = joined_to_few(joined.where("apart").select("node", "class"), groups, "node").select(
+        "node", F.pmod(order, "groups").cast("int").alias("group"), "class", every_block)
     others = joined_to_few(members.select("node", "class", "block"), groups.select("node", "groups"), "node").select(
         "node", F.explode(F.sequence(F.lit(0), F.col("groups") - 1)).alias("group"), "class", "block")
     second = apart.unionByName(others).select(F.xxhash64("node", "group", "block").alias("leaf"), "class").distinct()
     return links.unionByName(_compared(second.withColumn("rank", F.lit(0)), sets, percent))
 
 
+def _by_rare_shingles(members: DataFrame, classes: DataFrame, sets: DataFrame, percent: int, regrouped: int) -> DataFrame:
+    """Links of the members that are ``apart`` (``node``, ``class``, ``block``, ``apart``) to any member of their node."""
+    drawn = _drawn(members, SAMPLE).join(sets, "class").select("node", "shingles").repartition("node").sortWithinPartitions("node")
+    common = stored(drawn.mapInArrow(common_members, "node long, common binary"), "common-shingles")
+    heads = members.select("node", "block").distinct().join(common, "node").select(
+        "node", "block", F.lit(0).alias("rank"), F.lit(None).cast("long").alias("class"), F.lit(None).cast("boolean").alias("apart"), F.col("common").alias("shingles"))
+    rows = heads.unionByName(members.join(sets, "class").select("node", "block", F.lit(1).alias("rank"), "class", "apart", "shingles"))
+    rows = rows.repartition("node", "block").sortWithinPartitions("node", "block", "rank")
+    keyed = stored(rows.mapInArrow(lambda batches: keyed_by_front(batches, percent), "key long, side tinyint, class long, apart boolean"), "fronts")
+    # Keys with the same classes become one leaf; large ones with the same least class are merged.
+    groups = stored(keyed.groupBy("key").agg(
+        F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("class")).alias("leaf"), F.min(F.xxhash64("class")).alias("least"), F.max("apart").alias("apart"), F.min("side").alias("smaller"), F.max("side").alias("larger"))
+        .where("n > 1 and apart and smaller <= 0 and larger >= 0").select("key", "n", "leaf", "least"), "front-groups")
+    small = joined_to_few(keyed, groups.where(F.col("n") <= LEAF).select("key", "leaf"), "key").select("leaf", "class").distinct()
+    links = _compared(_maybe_similar(small, classes).withColumn("rank", F.lit(0)), sets, percent)
+    large = groups.where(F.col("n") > LEAF).select("key", F.col("least").alias("node"))
+    if large.isEmpty():
+        return links
+    large = stored(joined_to_few(keyed, large, "key").select("node", "class").distinct(), "large-groups")
+    return links.unionByName(_large_nodes(large, classes, sets, percent, regrouped + 1))
+
+
 def near_duplicates(documents: DataFrame, *, percent: int = 75) -> DataFrame:
     """One row per document row: ``doc_id``, ``n_shingles``, ``component_id``, ``row`` and ``kept``.
 
@@ -277,8 +321,7 @@ def near_duplicates(documents: DataFrame, *, percent: int = 75) -> DataFrame:
     first = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row")
     classes = stored(rows.where("n_shingles > 0").groupBy("class").agg(F.min(first).alias("first"), F.first("minima").alias("minima"), F.first("paths").alias("paths")), "classes")
     leaves, large = _leaves(classes)
-    leaves = leaves.join(classes.select("class", "minima"), "class").repartition("leaf").sortWithinPartitions("leaf")
-    leaves = stored(leaves.select("leaf", "class", "minima").mapInArrow(alike, "leaf long, class long").distinct(), "leaves")
+    leaves = _maybe_similar(leaves, classes)
     needed = leaves.select("class") if large is None else leaves.select("class").union(large.select("class"))
     needed = stored(needed.distinct().join(classes, "class").select("first.row", F.col("class").alias("wanted")), "compared")
     texts_of = joined_to_few(documents.select(row_key().alias("row"), "text"), needed, "row")
@@ -287,7 +330,7 @@ def near_duplicates(documents: DataFrame, *, percent: int = 75) -> DataFrame:
     sets = one_each(sets, needed, "class")
     links = _compared(leaves.withColumn("rank", F.lit(0)), sets, percent)
     if large is not None:
-        links = links.unionByName(_large_nodes(large, sets, percent))
+        links = links.unionByName(_large_nodes(large, classes, sets, percent))
     grouped = classes.select("class", "first").join(components(links).withColumnRenamed("node", "class"), "class", "left").withColumn(
         "component", F.coalesce("component", "class"))
     least = grouped.groupBy("component").agg(F.min("first").alias("least"))

@@ -271,3 +271,49 @@ def test_many_at_signs_take_linear_work():
     begun = time.perf_counter()
     assert personal_data.pattern_spans("a @ " * 250_000) == []
     assert time.perf_counter() - begun < 5
+
+
+def template_pages(n: int, seed: int, own: tuple[int, int]) -> list[str]:
+    """Pages of 200 template words and some words of their own; every eighth takes over half of the own words of the page before."""
+    draw, template, pages, last = random.Random(seed), prose(200, seed), [], []
+    for i in range(n):
+        words = [f"w{seed}x{i}x{j}" for j in range(draw.randint(*own))]
+        if i % 8 == 0:
+            half = len(last) // 2
+            words = last[:half] + words[half:]
+        pages.append(f"{template} {' '.join(words)}")
+        last = words
+    return pages
+
+
+@pytest.mark.parametrize("own", [(38, 60), (20, 90)])
+def test_pages_of_one_template_link_as_all_pairs_do(spark, monkeypatch, own):
+    monkeypatch.setattr(near_dedup, "LEAF", 24)
+    pages = template_pages(320, 9, own)
+    sets = []
+    for page in pages:
+        words = page.translate(LOWER).split()
+        sets.append({tuple(words[j:j + 5]) for j in range(len(words) - 4)})
+    group = list(range(len(pages)))
+    for a in range(len(pages)):
+        for b in range(a):
+            if 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]) and group[a] != group[b]:
+                old, new = max(group[a], group[b]), min(group[a], group[b])
+                group = [new if g == old else g for g in group]
+    found = near_dedup.near_duplicates(spark.createDataFrame(list(enumerate(pages)), "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in found} == dict(enumerate(group))
+
+
+def test_unlike_pages_of_one_template_are_not_compared_in_all_pairs(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "LEAF", 24)
+    compared, sent = near_dedup._compared, []
+
+    def counted(members, sets, percent):
+        sent.append(members.count())
+        return compared(members, sets, percent)
+
+    monkeypatch.setattr(near_dedup, "_compared", counted)
+    pages = template_pages(1600, 9, (50, 50))
+    found = near_dedup.near_duplicates(spark.createDataFrame(list(enumerate(pages)), "doc_id long, text string"))
+    assert found.select("component_id").distinct().count() < len(pages)
+    assert sum(sent) <= 10 * len(pages)
