@@ -14,7 +14,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from peopledq.llm import components, curriculum, decontaminate, kd_shards, near_dedup, neighbours, personal_data, quality_rules, repeated_text, url_filter
+from peopledq.llm import components, curriculum, decontaminate, kd_shards, near_dedup, neighbours, personal_data, quality_rules, queries, repeated_text, url_filter
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -186,6 +186,23 @@ def test_mix_takes_whole_documents_nearest_to_the_targets(documents, rows):
     assert {r.text for r in mixed.collect()} <= {r[1] for r in rows}
 
 
+def test_mix_query_follows_the_schedule_of_each_source(spark, tmp_path):
+    texts = [(i, f"s{i % 3}", "word " * (1 + i % 5)) for i in range(1500)] + [(1500, None, None), (1500, None, None)]
+    spark.createDataFrame(texts, "doc_id long, source string, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    found = queries.source_mix(spark, str(tmp_path)).collect()
+    assert sorted(r.doc_id for r in found) == [i for i, *_ in texts]
+    assert all(r.taken == len(r.used_at) * r["size"] and len(r.places) == len(r.used_at) for r in found)
+    uses = sorted((place, time, r.doc_id, r["size"]) for r in found for place, time in zip(r.places, r.used_at))
+    assert [u[0] for u in uses] == list(range(len(uses)))
+    assert [u[1:3] for u in uses] == sorted(u[1:3] for u in uses)
+    # Shares of the first source fall from 1.5 times their mean to 0.5, those of the third rise: 5/8 and 3/8 by half-time.
+    for source, share in ((0, 0.625), (1, 0.5), (2, 0.375)):
+        words = [(time, size) for _, time, i, size in uses if i % 3 == source]
+        assert sum(n for time, n in words if time < 0.5) / sum(n for _, n in words) == pytest.approx(share, abs=0.01)
+    mixed = [r.doc_id for r in curriculum.mix(spark.read.parquet(str(tmp_path / "documents.parquet"))).collect()]
+    assert mixed == [u[2] for u in uses]
+
+
 def test_shards_are_even_and_numbered_without_gaps(spark):
     many = spark.range(4000).select(F.col("id").alias("doc_id"), F.expr("repeat(cast(id as string), 1 + cast(id % 40 as int))").alias("text"))
     shards = kd_shards.assign_shards(many).groupBy("shard").agg(F.sum("size").alias("size"), F.count("*").alias("n"), F.max("slot").alias("last")).collect()
