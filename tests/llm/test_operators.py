@@ -334,3 +334,32 @@ def test_unlike_pages_of_one_template_are_not_compared_in_all_pairs(spark, monke
     found = near_dedup.near_duplicates(spark.createDataFrame(list(enumerate(pages)), "doc_id long, text string"))
     assert found.select("component_id").distinct().count() < len(pages)
     assert sum(sent) <= 10 * len(pages)
+
+
+def test_edited_copies_of_one_text_are_keyed_by_sizes_that_occur(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "LEAF", 24)
+    stored, keyed = near_dedup.stored, []
+
+    def counted(df, label):
+        found = stored(df, label)
+        if label == "fronts":
+            keyed.append(found.count())
+        return found
+
+    monkeypatch.setattr(near_dedup, "stored", counted)
+    draw, text, pages, sets = random.Random(4), prose(150, 4).split(), [], []
+    for i in range(400):
+        # Made up for the test: some copies have few words replaced, others too many to be similar.
+        edited = set(draw.sample(range(150), draw.choice((1, 2, 9, 10))))
+        words = [f"w{i}x{j}" if j in edited else w for j, w in enumerate(text)]
+        pages.append(" ".join(words))
+        sets.append({tuple(words[j:j + 5]) for j in range(146)})
+    group = list(range(len(pages)))
+    for a in range(len(pages)):
+        for b in range(a):
+            if 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]) and group[a] != group[b]:
+                old, new = max(group[a], group[b]), min(group[a], group[b])
+                group = [new if g == old else g for g in group]
+    found = near_dedup.near_duplicates(spark.createDataFrame(list(enumerate(pages)), "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in found} == dict(enumerate(group))
+    assert 0 < sum(keyed) <= 100 * len(pages)
