@@ -164,6 +164,15 @@ def test_repeated_strings_equal_brute_force(documents, rows, monkeypatch, limit)
         assert (r.n_removed, r.kept_sha256) == (len(b) - len(kept), hashlib.sha256(kept).hexdigest())
 
 
+def test_texts_are_returned_without_their_repeated_passages(spark):
+    passage = "".join(chr(97 + i * i % 23) for i in range(30)) + " ".join(map(str, range(150)))
+    # é and ĩ end in the same byte, so the repeated passage begins within them.
+    given = ["One é" + passage + "é end", "Two ĩ" + passage, passage[:390], passage, passage, None]
+    documents = spark.createDataFrame(list(enumerate(given)), "doc_id long, text string")
+    left = {r.doc_id: r.text for r in repeated_text.repeats(documents).collect()}
+    assert left == {0: "One é end", 1: "Two ", 2: passage[:390], 3: "", 4: "", 5: ""}
+
+
 def test_suffix_order_is_lexicographic():
     data = np.frombuffer(bytes(random.Random(1).choices(b"ab", k=300)) + b"a" * 50, np.uint8)
     order = repeated_text.suffix_order(data, np.ones(len(data), bool))
